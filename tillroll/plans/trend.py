@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label, quarter_label
 from tillroll.functions.money import percent, ratio, round_half_up, rounded_quotient, to_units
 from tillroll.operators.model import Model, completed_orders
+from tillroll.operators.model_sql import sql_money, sql_percent, sql_ratio, with_model
 
 
 def _period_sales(orders: DataFrame, period: Column, name: str) -> DataFrame:
@@ -213,3 +214,106 @@ def cancellation_monthly_trend(m: Model) -> DataFrame:
         )
         .orderBy("year_month")
     )
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+_AOV = sql_ratio("sum(rev_units)", "count(*) * 10000")
+
+MONTHLY_TREND_SQL = with_model(
+    f"""SELECT strftime(invoice_date, '%Y-%m') AS year_month, {sql_money("sum(revenue)")} AS revenue,
+    count(*) AS orders, {_AOV} AS aov
+FROM order_sales GROUP BY 1 ORDER BY 1 NULLS LAST"""
+)
+
+QUARTERLY_TREND_SQL = with_model(
+    f"""SELECT CAST(year(invoice_date) AS VARCHAR) || '-Q' || CAST(quarter(invoice_date) AS VARCHAR) AS quarter,
+    {sql_money("sum(revenue)")} AS revenue, count(*) AS orders, {_AOV} AS aov
+FROM order_sales GROUP BY 1 ORDER BY 1 NULLS LAST"""
+)
+
+DAILY_TREND_SQL = with_model(
+    f"""SELECT CAST(invoice_date AS DATE) AS invoice_day, {sql_money("sum(revenue)")} AS revenue,
+    count(*) AS orders, {_AOV} AS aov
+FROM order_sales WHERE invoice_date IS NOT NULL GROUP BY 1 ORDER BY 1"""
+)
+
+BASKET_SIZE_PROFILE_SQL = with_model(
+    """SELECT strftime(invoice_date, '%Y-%m') AS year_month, count(*) AS orders,
+    CAST(sum(n_lines) AS DOUBLE) / count(*) AS avg_lines_per_order,
+    CAST(sum(units) AS DOUBLE) / count(*) AS avg_units_per_order,
+    CAST(max(n_lines) AS BIGINT) AS max_lines_per_order,
+    count(*) FILTER (WHERE n_lines = 1) AS single_line_orders
+FROM order_sales GROUP BY 1 ORDER BY 1 NULLS LAST"""
+)
+
+WEEKDAY_HOUR_PROFILE_SQL = with_model(
+    f"""SELECT CAST(isodow(invoice_date) AS INTEGER) AS weekday, CAST(hour(invoice_date) AS INTEGER) AS hour,
+    {sql_money("sum(revenue)")} AS revenue, count(*) AS orders, CAST(sum(n_lines) AS BIGINT) AS lines
+FROM order_sales WHERE invoice_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+HEADLINE_KPIS_SQL = with_model(
+    f"""SELECT (SELECT {sql_money("sum(revenue)")} FROM order_sales) AS revenue,
+    (SELECT count(*) FROM order_sales) AS completed_orders,
+    count(*) AS invoices,
+    count(*) FILTER (WHERE status_id = 2) AS cancelled_invoices,
+    {sql_percent("count(*) FILTER (WHERE status_id = 2)", "count(*)")} AS invoice_cancel_pct
+FROM m_orders"""
+)
+
+CANCELLATION_MONTHLY_TREND_SQL = with_model(
+    f"""SELECT o.year_month, o.invoices, o.cancelled_invoices,
+    {sql_percent("o.cancelled_invoices", "o.invoices")} AS cancel_pct,
+    CAST(COALESCE(l.cancelled_lines, 0) AS BIGINT) AS cancelled_lines,
+    {sql_money("COALESCE(-l.cancelled_rev, 0)")} AS cancelled_value
+FROM (
+    SELECT strftime(invoice_date, '%Y-%m') AS year_month, count(*) AS invoices,
+        count(*) FILTER (WHERE status_id = 2) AS cancelled_invoices
+    FROM m_orders WHERE invoice_date IS NOT NULL GROUP BY 1
+) o LEFT JOIN (
+    SELECT strftime(m.invoice_date, '%Y-%m') AS year_month, count(*) AS cancelled_lines,
+        sum(l.line_revenue) AS cancelled_rev
+    FROM m_order_lines l JOIN m_orders m ON m.invoice_no = l.invoice_no
+    WHERE m.status_id = 2 AND m.invoice_date IS NOT NULL GROUP BY 1
+) l ON l.year_month = o.year_month
+ORDER BY 1"""
+)
+
+ROLLING_7DAY_REVENUE_SQL = with_model(
+    f"""SELECT d.sale_day,
+    {sql_money("COALESCE(s.rev, 0)")} AS day_revenue,
+    {sql_money("(SELECT COALESCE(sum(s2.rev), 0) FROM daily s2 WHERE s2.sale_day BETWEEN d.sale_day - 6 AND d.sale_day)")}
+        AS rolling_7d_revenue,
+    CAST((SELECT COALESCE(sum(s2.orders), 0) FROM daily s2 WHERE s2.sale_day BETWEEN d.sale_day - 6 AND d.sale_day)
+        AS BIGINT) AS rolling_7d_orders
+FROM (
+    SELECT CAST(unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS DATE) AS sale_day FROM daily
+) d LEFT JOIN daily s ON s.sale_day = d.sale_day
+ORDER BY 1""",
+    """daily AS (
+    SELECT CAST(invoice_date AS DATE) AS sale_day, sum(revenue) AS rev, count(*) AS orders
+    FROM order_sales WHERE invoice_date IS NOT NULL GROUP BY 1
+)""",
+)
+
+PERIOD_COMPARISON_SQL = with_model(
+    f"""SELECT period, {sql_money("rev")} AS revenue, orders, {sql_ratio("rev_units", "orders * 10000")} AS aov,
+    {sql_percent("rev_units - prev_units", "prev_units")} AS revenue_change_pct,
+    {sql_percent("orders - prev_orders", "prev_orders")} AS orders_change_pct,
+    {sql_percent("rev_units * prev_orders - prev_units * orders", "prev_units * orders")} AS aov_change_pct,
+    CAST(rank() OVER (ORDER BY rev DESC) AS INTEGER) AS revenue_rank,
+    CAST(rank() OVER (ORDER BY aov_key DESC) AS INTEGER) AS aov_rank,
+    COALESCE((period = strftime(lo, '%Y-%m') AND CAST(lo AS DATE) <> CAST(date_trunc('month', lo) AS DATE))
+        OR (period = strftime(hi, '%Y-%m') AND CAST(hi AS DATE) <> last_day(hi)), false) AS is_partial
+FROM (
+    SELECT *, lag(rev_units) OVER (ORDER BY period) AS prev_units, lag(orders) OVER (ORDER BY period) AS prev_orders,
+        (2 * abs(rev_units) * 1000000000 + orders * 10000) // (2 * orders * 10000) * sign(rev_units) AS aov_key
+    FROM (
+        SELECT strftime(invoice_date, '%Y-%m') AS period, sum(revenue) AS rev, sum(rev_units) AS rev_units,
+            count(*) AS orders
+        FROM order_sales WHERE invoice_date IS NOT NULL GROUP BY 1
+    )
+) CROSS JOIN (SELECT min(invoice_date) AS lo, max(invoice_date) AS hi FROM typed)
+ORDER BY 1"""
+)
