@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import classify as C
 from tillroll.functions.money import percent, ratio
 from tillroll.operators.model import Model
+from tillroll.operators.model_sql import sql_percent, sql_ratio, with_model
 
 
 def _cancelled(m: Model) -> F.Column:
@@ -61,3 +62,27 @@ def cancellation_lift(m: Model, min_lines: int = 30, n: int = 15) -> DataFrame:
         percent(all_cancelled, all_lines).alias("baseline_pct"),
         lift.alias("lift"),
     ).orderBy(F.col("cancel_rate_pct").desc(), F.col("stock_code").asc())
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+_RATES = f"""rates AS (
+    SELECT p.description, l.stock_code, count(*) FILTER (WHERE l.is_cancel) AS cancelled_lines,
+        count(*) AS total_lines,
+        {sql_percent("count(*) FILTER (WHERE l.is_cancel)", "count(*)")} AS cancel_rate_pct
+    FROM m_order_lines l JOIN m_products p ON p.stock_code = l.stock_code
+    GROUP BY p.description, l.stock_code HAVING count(*) >= 30
+    ORDER BY cancel_rate_pct DESC, l.stock_code ASC LIMIT 15
+)"""
+
+CANCELLATION_RATES_SQL = with_model(
+    "SELECT description, stock_code, cancelled_lines, total_lines, cancel_rate_pct FROM rates", _RATES
+)
+
+CANCELLATION_LIFT_SQL = with_model(
+    f"""SELECT r.description, r.stock_code, r.cancelled_lines, r.total_lines, r.cancel_rate_pct,
+    {sql_percent("b.c", "b.t")} AS baseline_pct,
+    {sql_ratio("r.cancelled_lines * b.t", "r.total_lines * b.c")} AS lift
+FROM rates r CROSS JOIN (SELECT count(*) FILTER (WHERE is_cancel) AS c, count(*) AS t FROM m_order_lines) b""",
+    _RATES,
+)

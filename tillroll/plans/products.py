@@ -14,6 +14,7 @@ from tillroll.functions import classify as C
 from tillroll.functions.dates import month_label, quarter_label
 from tillroll.functions.money import percent, ratio, round_half_up
 from tillroll.operators.model import Model, sales
+from tillroll.operators.model_sql import sql_money, sql_percent, sql_ratio, units, with_model
 from tillroll.operators.ranking import global_positions
 
 PRODUCT_COLUMNS = ("description", "stock_code", "total_revenue", "total_units", "orders")
@@ -271,3 +272,116 @@ def region_top_products(m: Model, n: int = 5) -> DataFrame:
             F.col("rank").cast("int"),
         )
     )
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+_PRODUCT_SALES = """product_sales AS (
+    SELECT stock_code, sum(line_revenue) AS rev, sum(quantity) AS total_units, count(DISTINCT invoice_no) AS orders
+    FROM m_order_lines WHERE NOT is_cancel GROUP BY stock_code
+)"""
+
+
+def _ranked_products_sql(direction: str) -> str:
+    return with_model(
+        f"""SELECT p.description, s.stock_code, {sql_money("s.rev")} AS total_revenue,
+    CAST(s.total_units AS BIGINT) AS total_units, s.orders
+FROM product_sales s JOIN m_products p ON p.stock_code = s.stock_code
+ORDER BY round(s.rev, 2) {direction}, s.stock_code ASC LIMIT 10""",
+        _PRODUCT_SALES,
+    )
+
+
+TOP_PRODUCTS_SQL = _ranked_products_sql("DESC")
+BOTTOM_PRODUCTS_SQL = _ranked_products_sql("ASC")
+
+_TOP_CODE_QUARTERS = """top_codes AS (
+    SELECT stock_code FROM m_order_lines WHERE NOT is_cancel
+    GROUP BY stock_code ORDER BY sum(line_revenue) DESC, stock_code ASC LIMIT 5
+),
+code_quarters AS (
+    SELECT p.description,
+        CAST(year(s.invoice_date) AS VARCHAR) || '-Q' || CAST(quarter(s.invoice_date) AS VARCHAR) AS quarter,
+        sum(s.line_revenue) AS rev
+    FROM m_sales s JOIN m_products p ON p.stock_code = s.stock_code
+    WHERE s.stock_code IN (SELECT stock_code FROM top_codes)
+    GROUP BY 1, 2
+)"""
+
+TOP_PRODUCT_QUARTERS_SQL = with_model(
+    f"SELECT description, quarter, {sql_money('rev')} AS revenue FROM code_quarters ORDER BY 1, 2 NULLS LAST",
+    _TOP_CODE_QUARTERS,
+)
+
+PRODUCT_SEASONALITY_SQL = with_model(
+    f"""SELECT description, CAST(min(r) AS DECIMAL(38,2)) AS min_revenue, CAST(max(r) AS DECIMAL(38,2)) AS max_revenue,
+    arg_min(quarter, (-r, quarter)) AS peak_quarter,
+    {sql_percent("max(r) * 100", "sum(r) * 100")} AS peak_share_pct
+FROM (
+    SELECT d.description, q.quarter, COALESCE(round(c.rev, 2), 0) AS r
+    FROM (SELECT DISTINCT description FROM code_quarters WHERE quarter IS NOT NULL) d
+    CROSS JOIN (SELECT DISTINCT quarter FROM code_quarters WHERE quarter IS NOT NULL) q
+    LEFT JOIN code_quarters c ON c.description = d.description AND c.quarter = q.quarter
+)
+GROUP BY description ORDER BY description""",
+    _TOP_CODE_QUARTERS,
+)
+
+PRODUCT_MONTHLY_SALES_SQL = with_model(
+    f"""SELECT stock_code, strftime(invoice_date, '%Y-%m') AS year_month, {sql_money("sum(line_revenue)")} AS revenue,
+    CAST(sum(quantity) AS BIGINT) AS units, count(DISTINCT invoice_no) AS orders
+FROM m_sales WHERE invoice_date IS NOT NULL GROUP BY 1, 2"""
+)
+
+PRODUCT_PRICE_HISTORY_SQL = with_model(
+    f"""SELECT l.stock_code, strftime(o.invoice_date, '%Y-%m') AS year_month, count(*) AS lines,
+    min(l.unit_price) AS min_price, max(l.unit_price) AS max_price,
+    CAST({sql_ratio(f"sum({units('l.unit_price')})", "count(*) * 10000", 4)} AS DECIMAL(18,4)) AS mean_price,
+    count(DISTINCT l.unit_price) AS distinct_prices
+FROM m_order_lines l JOIN m_orders o ON o.invoice_no = l.invoice_no
+WHERE o.invoice_date IS NOT NULL GROUP BY 1, 2"""
+)
+
+PRODUCT_ABC_CLASSES_SQL = with_model(
+    f"""SELECT stock_code, {sql_money("rev")} AS revenue, revenue_rank,
+    {sql_percent("cum_units", "total_units")} AS cum_share_pct,
+    CASE
+        WHEN total_units = 0 OR total_units IS NULL THEN NULL
+        WHEN (total_units > 0 AND 100 * cum_units <= 80 * total_units)
+            OR (total_units < 0 AND 100 * cum_units >= 80 * total_units) THEN 'A'
+        WHEN (total_units > 0 AND 100 * cum_units <= 95 * total_units)
+            OR (total_units < 0 AND 100 * cum_units >= 95 * total_units) THEN 'B'
+        ELSE 'C'
+    END AS abc_class
+FROM (
+    SELECT stock_code, rev,
+        row_number() OVER (ORDER BY rev DESC, stock_code ASC) AS revenue_rank,
+        sum(rev_units) OVER (ORDER BY rev DESC, stock_code ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+            AS cum_units,
+        sum(rev_units) OVER () AS total_units
+    FROM (
+        SELECT stock_code, sum(line_revenue) AS rev, sum({units("line_revenue")}) AS rev_units
+        FROM m_order_lines WHERE NOT is_cancel GROUP BY stock_code
+    )
+)"""
+)
+
+PRODUCT_DESCRIPTION_VARIANTS_SQL = with_model(
+    """SELECT v.stock_code, v.n_descriptions, v.lines, p.description AS kept_description
+FROM (
+    SELECT stock_code, count(DISTINCT description) AS n_descriptions, count(*) AS lines
+    FROM flags WHERE description IS NOT NULL AND NOT (is_post OR is_fee) GROUP BY stock_code
+) v JOIN m_products p ON p.stock_code = v.stock_code
+WHERE v.n_descriptions >= 2"""
+)
+
+REGION_TOP_PRODUCTS_SQL = with_model(
+    f"""SELECT region, stock_code, description, revenue, units, orders, rank FROM (
+    SELECT g.region, s.stock_code, p.description, {sql_money("sum(s.line_revenue)")} AS revenue,
+        CAST(sum(s.quantity) AS BIGINT) AS units, count(DISTINCT s.invoice_no) AS orders,
+        CAST(row_number() OVER (PARTITION BY g.region ORDER BY round(sum(s.line_revenue), 2) DESC, s.stock_code ASC)
+            AS INTEGER) AS rank
+    FROM m_sales s JOIN country_regions g ON g.country = s.country JOIN m_products p ON p.stock_code = s.stock_code
+    GROUP BY g.region, s.stock_code, p.description
+) WHERE rank <= 5"""
+)

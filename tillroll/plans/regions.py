@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.functions.money import percent, round_half_up
 from tillroll.operators.model import Model, completed_orders
+from tillroll.operators.model_sql import sql_money, sql_percent, with_model
 from tillroll.operators.ranking import top_n_per_group
 
 
@@ -123,3 +124,51 @@ def country_cancellation_rates(m: Model) -> DataFrame:
         .orderBy(F.col("cancel_pct").desc(), F.col("country").asc_nulls_last())
     )
 
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+_REGION_REVENUE = f"""region_rows AS (
+    SELECT g.region, {sql_money("sum(s.revenue)")} AS revenue, count(*) AS orders,
+        {sql_percent("sum(s.rev_units)", "(SELECT sum(rev_units) FROM order_sales)")} AS pct_of_total,
+        sum(s.revenue) AS rev
+    FROM order_sales s JOIN country_regions g ON g.country = s.country GROUP BY g.region
+)"""
+
+REGION_REVENUE_SQL = with_model(
+    "SELECT region, revenue, orders, pct_of_total FROM region_rows ORDER BY rev DESC, region", _REGION_REVENUE
+)
+
+NON_HOME_REGION_REVENUE_SQL = with_model(
+    "SELECT region, revenue, orders, pct_of_total FROM region_rows WHERE region <> 'UK' ORDER BY rev DESC, region",
+    _REGION_REVENUE,
+)
+
+REGION_TOP_COUNTRIES_SQL = with_model(
+    f"""SELECT region, country, revenue, rank FROM (
+    SELECT g.region, s.country, {sql_money("sum(s.revenue)")} AS revenue,
+        CAST(row_number() OVER (PARTITION BY g.region ORDER BY sum(s.revenue) DESC, s.country ASC) AS INTEGER) AS rank
+    FROM order_sales s JOIN country_regions g ON g.country = s.country GROUP BY g.region, s.country
+) WHERE rank <= 3"""
+)
+
+COUNTRY_REVENUE_SQL = with_model(
+    f"""SELECT s.country, g.region, {sql_money("sum(s.revenue)")} AS revenue, count(*) AS orders,
+    count(DISTINCT s.customer_id) FILTER (WHERE s.customer_id <> 0) AS customers
+FROM order_sales s LEFT JOIN country_regions g ON g.country = s.country
+GROUP BY s.country, g.region ORDER BY sum(s.revenue) DESC, s.country NULLS LAST"""
+)
+
+REGION_MONTHLY_TREND_SQL = with_model(
+    f"""SELECT g.region, strftime(s.invoice_date, '%Y-%m') AS year_month, {sql_money("sum(s.revenue)")} AS revenue,
+    count(*) AS orders
+FROM order_sales s JOIN country_regions g ON g.country = s.country
+WHERE s.invoice_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+COUNTRY_CANCELLATION_RATES_SQL = with_model(
+    f"""SELECT o.country, g.region, count(*) AS invoices, count(*) FILTER (WHERE o.status_id = 2) AS cancelled_invoices,
+    {sql_percent("count(*) FILTER (WHERE o.status_id = 2)", "count(*)")} AS cancel_pct
+FROM m_orders o LEFT JOIN country_regions g ON g.country = o.country
+GROUP BY o.country, g.region ORDER BY cancel_pct DESC, o.country NULLS LAST"""
+)

@@ -19,6 +19,7 @@ from tillroll.functions import classify as C
 from tillroll.plans.customers import registered
 from tillroll.plans.products import _ranked_products, product_sales
 from tillroll.operators.model import Model
+from tillroll.operators.model_sql import sql_money, with_model
 
 MATCH_KEY = ("customer_id", "stock_code", "unit_price", "abs_quantity", "day")
 
@@ -104,3 +105,53 @@ def bulk_order_outliers(m: Model, min_units: int = 10_000) -> DataFrame:
             F.coalesce("reversed", F.lit(False)).alias("reversed"),
         )
     )
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+_PAIRS = """lines_h AS (
+    SELECT row_number() OVER () AS rid, l.*, o.customer_id, o.invoice_date, o.status_id
+    FROM m_order_lines l JOIN m_orders o ON o.invoice_no = l.invoice_no
+),
+sale_side AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, stock_code, unit_price, abs(quantity), CAST(invoice_date AS DATE)
+        ORDER BY invoice_date, invoice_no, rid) AS seq
+    FROM lines_h
+    WHERE status_id = 1 AND quantity > 0 AND customer_id IS NOT NULL AND customer_id <> 0 AND invoice_date IS NOT NULL
+),
+cancel_side AS (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, stock_code, unit_price, abs(quantity), CAST(invoice_date AS DATE)
+        ORDER BY invoice_date, invoice_no, rid) AS seq
+    FROM lines_h WHERE status_id = 2 AND quantity < 0 AND invoice_date IS NOT NULL
+),
+pairs AS (
+    SELECT s.rid, s.invoice_no, c.invoice_no AS cancel_invoice_no, s.customer_id, s.stock_code, s.quantity,
+        s.line_revenue, s.invoice_date
+    FROM sale_side s JOIN cancel_side c
+        ON s.customer_id = c.customer_id AND s.stock_code = c.stock_code AND s.unit_price = c.unit_price
+        AND s.quantity = -c.quantity AND CAST(s.invoice_date AS DATE) = CAST(c.invoice_date AS DATE)
+        AND s.seq = c.seq
+    WHERE c.invoice_date >= s.invoice_date
+)"""
+
+SAME_DAY_REVERSALS_SQL = with_model(
+    "SELECT invoice_no, cancel_invoice_no, customer_id, stock_code, quantity, line_revenue FROM pairs", _PAIRS
+)
+
+TOP_PRODUCTS_WITHOUT_REVERSALS_SQL = with_model(
+    f"""SELECT p.description, s.stock_code, {sql_money("s.rev")} AS total_revenue,
+    CAST(s.total_units AS BIGINT) AS total_units, s.orders
+FROM (
+    SELECT stock_code, sum(line_revenue) AS rev, sum(quantity) AS total_units, count(DISTINCT invoice_no) AS orders
+    FROM lines_h WHERE status_id = 1 AND rid NOT IN (SELECT rid FROM pairs) GROUP BY stock_code
+) s JOIN m_products p ON p.stock_code = s.stock_code
+ORDER BY round(s.rev, 2) DESC, s.stock_code ASC LIMIT 10""",
+    _PAIRS,
+)
+
+BULK_ORDER_OUTLIERS_SQL = with_model(
+    """SELECT l.invoice_no, l.stock_code, l.quantity, l.line_revenue, l.customer_id, l.invoice_date,
+    l.rid IN (SELECT rid FROM pairs) AS reversed
+FROM lines_h l WHERE l.status_id = 1 AND l.quantity >= 10000""",
+    _PAIRS,
+)
