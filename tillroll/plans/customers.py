@@ -21,6 +21,7 @@ from tillroll.functions.money import (
     to_units,
 )
 from tillroll.operators.model import Model, completed_orders
+from tillroll.operators.model_sql import sql_money, sql_percent, sql_ratio, with_model
 from tillroll.operators.ranking import global_positions
 
 _DAY_MICROS = 86_400_000_000
@@ -319,3 +320,112 @@ def approx_order_value_quantiles(m: Model, accuracy: int = 10_000) -> DataFrame:
         F.col("q")[1].cast("decimal(38,4)").alias("p90"),
         F.col("q")[2].cast("decimal(38,4)").alias("p99"),
     ).orderBy("year_month")
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+_VALUE = f"""cust_value AS (
+    SELECT customer_id, count(*) AS n_orders, CAST(sum(revenue) AS DECIMAL(38,4)) AS total_spend,
+        sum(rev_units) AS spend_units
+    FROM order_sales WHERE customer_id IS NOT NULL AND customer_id <> 0 GROUP BY customer_id
+),
+seg AS (
+    SELECT CASE WHEN n_orders = 1 THEN 'One-time' ELSE 'Repeat' END AS segment, count(*) AS customers,
+        sum(total_spend) AS spend, sum(spend_units) AS spend_units,
+        sum((2 * spend_units * {10**_RATIO_PLACES} + n_orders * 10000) // (2 * n_orders * 10000)
+            * sign(spend_units)) AS ratio_units
+    FROM cust_value GROUP BY 1
+),
+eligible AS (
+    SELECT * FROM order_sales WHERE customer_id IS NOT NULL AND customer_id <> 0 AND invoice_date IS NOT NULL
+),
+firsts AS (SELECT customer_id, min(invoice_date) AS first_time FROM eligible GROUP BY customer_id)"""
+
+CUSTOMER_VALUE_SQL = with_model("SELECT customer_id, n_orders, total_spend FROM cust_value", _VALUE)
+
+CUSTOMER_SEGMENTS_SQL = with_model(
+    f"""SELECT segment, customers, {sql_ratio("spend_units", "customers * 10000")} AS avg_customer_revenue,
+    {sql_ratio("ratio_units", f"customers * {10**_RATIO_PLACES}")} AS avg_order_value,
+    {sql_money("spend")} AS segment_revenue
+FROM seg""",
+    _VALUE,
+)
+
+SEGMENT_SHARES_SQL = with_model(
+    f"""SELECT s.segment, {sql_percent("s.customers", "t.customers")} AS customer_pct,
+    {sql_percent("s.spend_units", "t.spend_units")} AS revenue_pct,
+    {sql_ratio("s.spend_units * o.customers", "s.customers * o.spend_units")} AS value_multiple
+FROM seg s
+CROSS JOIN (SELECT sum(customers) AS customers, sum(spend_units) AS spend_units FROM seg) t
+LEFT JOIN (SELECT customers, spend_units FROM seg WHERE segment = 'One-time') o ON true""",
+    _VALUE,
+)
+
+GUEST_VS_REGISTERED_SQL = with_model(
+    f"""SELECT CASE WHEN customer_id = 0 THEN 'Guest Checkout' ELSE 'Registered Customer' END AS seg,
+    count(*) AS orders, {sql_money("sum(revenue)")} AS revenue, {sql_ratio("sum(rev_units)", "count(*) * 10000")} AS aov
+FROM order_sales GROUP BY 1"""
+)
+
+TOP_CUSTOMERS_SQL = with_model(
+    f"""SELECT CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id) AS INTEGER) AS rank, customer_id, n_orders,
+    {sql_money("total_spend")} AS total_spend
+FROM cust_value ORDER BY total_spend DESC, customer_id LIMIT 10""",
+    _VALUE,
+)
+
+CUSTOMER_RFM_SCORES_SQL = with_model(
+    f"""SELECT customer_id, recency_days, frequency, monetary,
+    CAST(5 - (5 * (row_number() OVER (ORDER BY recency_days ASC, customer_id) - 1)) // n AS INTEGER) AS r_score,
+    CAST(5 - (5 * (row_number() OVER (ORDER BY frequency DESC, customer_id) - 1)) // n AS INTEGER) AS f_score,
+    CAST(5 - (5 * (row_number() OVER (ORDER BY total_spend DESC, customer_id) - 1)) // n AS INTEGER) AS m_score
+FROM (
+    SELECT v.customer_id,
+        CAST(floor(epoch_us((SELECT max(invoice_date) FROM order_sales) - l.last_order) / 86400000000.0) AS BIGINT)
+            AS recency_days,
+        v.n_orders AS frequency, {sql_money("v.total_spend")} AS monetary, v.total_spend,
+        count(*) OVER () AS n
+    FROM cust_value v JOIN (
+        SELECT customer_id, max(invoice_date) AS last_order FROM order_sales GROUP BY customer_id
+    ) l ON l.customer_id = v.customer_id
+    WHERE l.last_order IS NOT NULL
+)""",
+    _VALUE,
+)
+
+CUSTOMER_COHORT_RETENTION_SQL = with_model(
+    f"""SELECT strftime(f.first_time, '%Y-%m') AS cohort,
+    CAST(datediff('month', date_trunc('month', f.first_time), date_trunc('month', e.invoice_date)) AS INTEGER)
+        AS month_offset,
+    any_value(c.cohort_size) AS cohort_size, count(DISTINCT e.customer_id) AS active_customers,
+    {sql_percent("count(DISTINCT e.customer_id)", "any_value(c.cohort_size)")} AS retention_pct
+FROM eligible e JOIN firsts f ON f.customer_id = e.customer_id
+JOIN (SELECT strftime(first_time, '%Y-%m') AS cohort, count(*) AS cohort_size FROM firsts GROUP BY 1) c
+    ON c.cohort = strftime(f.first_time, '%Y-%m')
+GROUP BY 1, 2 ORDER BY 1, 2""",
+    _VALUE,
+)
+
+REPEAT_PURCHASE_INTERVAL_SQL = with_model(
+    """SELECT customer_id, count(*) AS n_orders, min(invoice_date) AS first_order, max(invoice_date) AS last_order,
+    (epoch_us(max(invoice_date)) - epoch_us(min(invoice_date))) / 86400000000.0 / (count(*) - 1) AS avg_gap_days
+FROM eligible GROUP BY customer_id HAVING count(*) >= 2""",
+    _VALUE,
+)
+
+NEW_VS_RETURNING_MONTHLY_SQL = with_model(
+    f"""SELECT strftime(e.invoice_date, '%Y-%m') AS year_month,
+    CASE WHEN strftime(e.invoice_date, '%Y-%m') = strftime(f.first_time, '%Y-%m') THEN 'new' ELSE 'returning' END
+        AS buyer_type,
+    count(DISTINCT e.customer_id) AS customers, count(*) AS orders, {sql_money("sum(e.revenue)")} AS revenue
+FROM eligible e JOIN firsts f ON f.customer_id = e.customer_id
+GROUP BY 1, 2 ORDER BY 1, 2""",
+    _VALUE,
+)
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = with_model(
+    """SELECT t.customer_id, count(DISTINCT t.country) AS n_countries, count(*) AS lines, c.country AS kept_country
+FROM typed t LEFT JOIN m_customers c ON c.customer_id = t.customer_id
+WHERE t.customer_id IS NOT NULL AND t.customer_id <> 0
+GROUP BY t.customer_id, c.country HAVING count(DISTINCT t.country) >= 2"""
+)

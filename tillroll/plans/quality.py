@@ -16,6 +16,7 @@ from tillroll.config import DEFAULT_RULES, Rules
 from tillroll.functions import classify as C
 from tillroll.functions.dates import ntz_micros
 from tillroll.operators.model import Model
+from tillroll.operators.model_sql import with_model
 
 _HOUR_MICROS = 3_600_000_000
 _MINUTE_MICROS = 60_000_000
@@ -163,3 +164,83 @@ def invoice_time_spread(typed: DataFrame) -> DataFrame:
         "last_time",
         spread.cast("bigint").alias("spread_minutes"),
     )
+
+
+# ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
+
+DATASET_PROFILE_SQL = with_model(
+    """SELECT count(*) AS raw_lines,
+    count(DISTINCT invoice_no) FILTER (WHERE NOT is_adj) AS invoices,
+    count(DISTINCT customer_id) FILTER (WHERE customer_id <> 0) AS registered_customers,
+    count(DISTINCT country) AS countries, min(invoice_date) AS first_date, max(invoice_date) AS last_date
+FROM flags"""
+)
+
+CLEANING_SUMMARY_SQL = with_model(
+    """SELECT CASE WHEN keep AND is_cancel THEN 'kept_cancelled' WHEN keep THEN 'kept_completed'
+        WHEN reason IS NOT NULL THEN reason ELSE 'unclassified' END AS outcome,
+    count(*) AS lines, count(DISTINCT invoice_no) AS invoices
+FROM flags GROUP BY 1"""
+)
+
+
+def _pk(table: str, rule: str, source: str, key: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(COALESCE(sum(n) FILTER (WHERE k IS NULL OR n > 1), 0)"
+        f" AS BIGINT) AS violations FROM (SELECT {key} AS k, count(*) AS n FROM {source} GROUP BY 1)"
+    )
+
+
+def _nn(table: str, col: str, source: str) -> str:
+    return f"SELECT '{table}', 'nn_{col}', count(*) FILTER (WHERE {col} IS NULL) FROM {source}"
+
+
+def _fk(table: str, rule: str, source: str, col: str, parent: str, parent_col: str) -> str:
+    return (
+        f"SELECT '{table}', '{rule}', count(*) FROM {source} c WHERE c.{col} IS NOT NULL"
+        f" AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_col} = c.{col})"
+    )
+
+
+CHECK_CONSTRAINTS_SQL = with_model(
+    "\nUNION ALL ".join(
+        [
+            _pk("geo_lookup", "pk_country", "country_regions", "country"),
+            _pk("customers", "pk_customer_id", "m_customers", "customer_id"),
+            _pk("products", "pk_stock_code", "m_products", "stock_code"),
+            _pk("orders", "pk_invoice_no", "m_orders", "invoice_no"),
+            "SELECT 'order_lines', 'pk_line_id', CAST(0 AS BIGINT)",
+            _pk("order_status", "pk_status_id", "status_codes", "status_id"),
+            _nn("orders", "invoice_date", "m_orders"),
+            _nn("order_lines", "invoice_no", "m_order_lines"),
+            _nn("order_lines", "stock_code", "m_order_lines"),
+            _nn("order_lines", "quantity", "m_order_lines"),
+            _nn("order_lines", "unit_price", "m_order_lines"),
+            _nn("order_lines", "line_revenue", "m_order_lines"),
+            _fk("orders", "fk_customer_id", "m_orders", "customer_id", "m_customers", "customer_id"),
+            _fk("orders", "fk_status_id", "m_orders", "status_id", "status_codes", "status_id"),
+            _fk("order_lines", "fk_invoice_no", "m_order_lines", "invoice_no", "m_orders", "invoice_no"),
+            _fk("order_lines", "fk_stock_code", "m_order_lines", "stock_code", "m_products", "stock_code"),
+        ]
+    )
+)
+
+DUPLICATE_LINE_AUDIT_SQL = """SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id,
+    country, received_at, count(*) AS copies
+FROM invoice_lines GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_ARRIVAL_AUDIT_SQL = with_model(
+    """SELECT CAST(received_at AS DATE) AS arrival_day, count(*) AS lines,
+    count(*) FILTER (WHERE invoice_date IS NOT NULL AND epoch_us(received_at) - epoch_us(invoice_date) > 86400000000)
+        AS late_lines,
+    count(*) FILTER (WHERE invoice_date IS NULL) AS undated_lines,
+    CAST(max(floor((epoch_us(received_at) - epoch_us(invoice_date)) / 3600000000.0)) AS BIGINT) AS max_delay_hours
+FROM typed GROUP BY 1 ORDER BY 1"""
+)
+
+INVOICE_TIME_SPREAD_SQL = with_model(
+    """SELECT invoice_no, count(DISTINCT invoice_date) AS n_times, min(invoice_date) AS first_time,
+    max(invoice_date) AS last_time,
+    CAST(floor((epoch_us(max(invoice_date)) - epoch_us(min(invoice_date))) / 60000000.0) AS BIGINT) AS spread_minutes
+FROM typed WHERE invoice_no IS NOT NULL GROUP BY invoice_no HAVING count(DISTINCT invoice_date) >= 2"""
+)
