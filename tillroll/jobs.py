@@ -360,3 +360,28 @@ def invoice_time_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.quality import invoice_time_spread as report
 
     return report(typed_lines(spark, source_dir))
+
+
+# ---- CSV extracts -------------------------------------------------------------------------
+
+
+def extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll import schema
+
+    return spark.read.schema(schema.EXTRACT_LINES).parquet(src.table_path(source_dir, "csv_extracts"))
+
+
+def parse_csv_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.sources.extracts import parse_extracts
+
+    return parse_extracts(extract_lines(spark, source_dir))
+
+
+def quarantine_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined extract lines, stored in their own table below the checkpoint folder."""
+    from tillroll.session import storage_dir
+    from tillroll.sources.extracts import quarantine_extracts
+
+    path = storage_dir(spark, "quarantine_csv_lines")
+    quarantine_extracts(extract_lines(spark, source_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
