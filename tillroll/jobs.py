@@ -385,3 +385,85 @@ def quarantine_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     path = storage_dir(spark, "quarantine_csv_lines")
     quarantine_extracts(extract_lines(spark, source_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---- stored outputs -----------------------------------------------------------------------
+
+
+def stage_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type the raw log once and store it as a new staged-log folder; returns the stored rows."""
+    from tillroll.session import storage_dir
+
+    path = storage_dir(spark, "staged_invoice_lines")
+    typed_lines(spark, source_dir).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_retail_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage the typed log, rebuild and store the seven model tables, report their row counts.
+
+    Tables are written into a new build folder and a completion marker is written last, so
+    a failed run never leaves a half-written model where readers look.
+    """
+    from tillroll.plans.quality import table_counts
+    from tillroll.session import storage_dir
+    from tillroll.sources.store import latest_build, load_model, store_model
+
+    root = storage_dir(spark, "retail_model", fresh=False)
+    staged = stage_invoice_lines(spark, source_dir)
+    m = build_model(staged, src.read_regions(spark, source_dir), src.read_status_codes(spark, source_dir))
+    store_model(m, root)
+    return table_counts(load_model(spark, latest_build(spark, root)))
+
+
+def cleaned_transactions_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write accepted lines with revenue and status as a headed CSV extract; returns it read back."""
+    from tillroll import schema as sch
+    from tillroll.operators.model import cleaned_transactions
+    from tillroll.session import storage_dir
+    from tillroll.sources.store import read_back_csv, write_csv
+
+    path = storage_dir(spark, "cleaned_transactions")
+    flat = cleaned_transactions(typed_lines(spark, source_dir))
+    write_csv(flat, path)
+    return read_back_csv(spark, path, sch.CLEANED_TRANSACTIONS)
+
+
+def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the six published reports as headed CSV files; one row per report with its row count."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from tillroll.plans import customers, products, regions, trend
+    from tillroll.plans.cancellations import cancellation_rates
+    from tillroll.session import storage_dir
+    from tillroll.sources.store import write_csv
+
+    m = model_from_source(spark, source_dir)
+    reports = {
+        "monthly_trend": trend.monthly_trend(m),
+        "top_products": products.top_products(m),
+        "cancellation_rates": cancellation_rates(m),
+        "region_revenue": regions.region_revenue(m),
+        "customer_segments": customers.customer_segments(m),
+        "guest_vs_registered": customers.guest_vs_registered(m),
+    }
+    root = storage_dir(spark, "reports")
+    counts = []
+    for name, df in reports.items():
+        path = f"{root}/{name}"
+        # Reports are aggregated, bounded tables: one ordered CSV file each.
+        write_csv(df, path, single_file=True)
+        written = spark.read.option("header", True).csv(path)
+        counts.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
+            F.lit(name).alias("report_name"), "n_rows"
+        ))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def ad_hoc_model_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the starter analyst query against the model tables registered by name."""
+    from tillroll.plans.adhoc import REVENUE_BY_STATUS_AND_REGION, query_model
+
+    return query_model(model_from_source(spark, source_dir), REVENUE_BY_STATUS_AND_REGION)

@@ -178,3 +178,24 @@ ORDERS_TABLE_SQL = with_model("SELECT invoice_no, customer_id, invoice_date, cou
 EXCLUDED_LINES_TABLE_SQL = with_model(
     "SELECT invoice_no, stock_code, description, quantity, unit_price, customer_id, exclusion_reason FROM m_excluded"
 )
+
+STAGE_INVOICE_LINES_SQL = with_model(
+    "SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,"
+    " received_at FROM typed"
+)
+
+BUILD_RETAIL_MODEL_SQL = with_model(
+    """SELECT 'geo_lookup' AS table_name, count(*) AS n_rows FROM country_regions
+UNION ALL SELECT 'customers', count(*) FROM m_customers
+UNION ALL SELECT 'products', count(*) FROM m_products
+UNION ALL SELECT 'orders', count(*) FROM m_orders
+UNION ALL SELECT 'order_lines', count(*) FROM m_order_lines
+UNION ALL SELECT 'excluded_lines', count(*) FROM m_excluded"""
+)
+
+CLEANED_TRANSACTIONS_EXPORT_SQL = with_model(
+    """SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+    CAST(quantity * unit_price AS DECIMAL(24,4)) AS line_revenue,
+    CAST(CASE WHEN is_cancel THEN 2 ELSE 1 END AS INTEGER) AS status_id
+FROM flags WHERE keep"""
+)

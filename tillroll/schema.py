@@ -63,3 +63,19 @@ EXTRACT_LINES = T.StructType(
         T.StructField("line_text", T.StringType()),
     ]
 )
+
+# The flat export of accepted lines.
+CLEANED_TRANSACTIONS = T.StructType(
+    [
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("description", T.StringType()),
+        T.StructField("quantity", T.LongType()),
+        T.StructField("invoice_date", T.TimestampNTZType()),
+        T.StructField("unit_price", T.DecimalType(14, 4)),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("line_revenue", T.DecimalType(24, 4)),
+        T.StructField("status_id", T.IntegerType()),
+    ]
+)
