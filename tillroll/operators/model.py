@@ -53,20 +53,28 @@ def _decode_customer(key) -> F.Column:
     return (rest - _big(_LONG_OFFSET)).cast("bigint")
 
 
-def products(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per described merchandise code: most frequent description and mean positive price.
-
-    Codes compare exactly. The description is the non-NULL one on most lines (ties to the
-    smallest); ``avg_unit_price`` is the plain mean of prices above zero, NULL if none.
-    """
+def product_partials(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mergeable per (code, description) counts and positive-price sums of merchandise lines."""
     merch = typed.filter(C.is_merchandise(F.col("stock_code"), rules))
     positive = F.col("unit_price") > 0
-    per_variant = merch.groupBy("stock_code", "description").agg(
+    return merch.groupBy("stock_code", "description").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(positive, F.col("unit_price"))).alias("price_sum"),
+        F.sum(F.when(positive, F.col("unit_price"))).cast("decimal(38,4)").alias("price_sum"),
         F.count(F.when(positive, F.lit(1))).alias("price_n"),
     )
-    per_code = per_variant.groupBy("stock_code").agg(
+
+
+def merge_product_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("stock_code", "description").agg(
+        F.sum("n").alias("n"),
+        F.sum("price_sum").cast("decimal(38,4)").alias("price_sum"),
+        F.sum("price_n").alias("price_n"),
+    )
+
+
+def products_from_partials(partials: DataFrame) -> DataFrame:
+    """Pick each code's most frequent non-NULL description and its mean positive price."""
+    per_code = partials.groupBy("stock_code").agg(
         F.min(
             F.struct(
                 F.col("description").isNull().alias("undescribed"),
@@ -84,9 +92,18 @@ def products(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def customers(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per customer id (NULL read as the guest id): main country, first time, guest flag."""
-    per_country = (
+def products(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per described merchandise code: most frequent description and mean positive price.
+
+    Codes compare exactly. The description is the non-NULL one on most lines (ties to the
+    smallest); ``avg_unit_price`` is the plain mean of prices above zero, NULL if none.
+    """
+    return products_from_partials(product_partials(typed, rules))
+
+
+def customer_partials(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mergeable per (customer, country) line counts, first time and guest flag."""
+    return (
         typed.withColumn("customer_id_key", C.customer_key(F.col("customer_id"), rules))
         .groupBy("customer_id_key", "country")
         .agg(
@@ -95,8 +112,18 @@ def customers(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             F.max(F.col("customer_id").isNull().cast("int")).alias("is_guest"),
         )
     )
+
+
+def merge_customer_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("customer_id_key", "country").agg(
+        F.sum("n").alias("n"), F.min("first_invoice").alias("first_invoice"), F.max("is_guest").alias("is_guest")
+    )
+
+
+def customers_from_partials(partials: DataFrame) -> DataFrame:
+    """Pick each customer's most frequent country (NULL can win, ties to the smallest, NULL last)."""
     return (
-        per_country.groupBy("customer_id_key")
+        partials.groupBy("customer_id_key")
         .agg(
             F.min(
                 F.struct(
@@ -117,26 +144,42 @@ def customers(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def order_facts(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Order headers plus each order's accepted-line measures, in one two-level aggregation.
+def customers(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per customer id (NULL read as the guest id): main country, first time, guest flag."""
+    return customers_from_partials(customer_partials(typed, rules))
 
-    Columns: the five ``orders`` columns, then ``revenue`` (exact sum of accepted line revenue),
-    ``n_lines`` and ``units`` over the order's accepted lines (0 lines means no sales).
-    """
+
+def order_partials(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Mergeable per (invoice, country) partial aggregates of non-adjustment invoice lines."""
     inv = F.col("invoice_no")
     keep = C.keep_line(rules)
     key = C.customer_key(F.col("customer_id"), rules)
     revenue = C.line_revenue(F.col("quantity"), F.col("unit_price"))
     lines = typed.filter(inv.isNotNull() & ~C.is_adjustment(inv, rules))
-    per_country = lines.groupBy("invoice_no", "country").agg(
+    return lines.groupBy("invoice_no", "country").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("invoice_date").alias("invoice_date"),
         F.min(_earliest_customer_key(F.col("invoice_date"), key)).alias("pick"),
-        F.sum(F.when(keep, revenue)).alias("revenue"),
+        F.sum(F.when(keep, revenue)).cast("decimal(38,4)").alias("revenue"),
         F.count(F.when(keep, F.lit(1))).alias("n_lines"),
         F.sum(F.when(keep, F.col("quantity"))).alias("units"),
     )
-    per_invoice = per_country.groupBy("invoice_no").agg(
+
+
+def merge_order_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("invoice_no", "country").agg(
+        F.sum("n").alias("n"),
+        F.min("invoice_date").alias("invoice_date"),
+        F.min("pick").alias("pick"),
+        F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("units").alias("units"),
+    )
+
+
+def orders_from_partials(partials: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Order headers plus accepted-line measures from per (invoice, country) partials."""
+    per_invoice = partials.groupBy("invoice_no").agg(
         F.min(
             F.struct(
                 (-F.col("n")).alias("neg_n"),
@@ -155,13 +198,22 @@ def order_facts(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         _decode_customer(F.col("pick")).alias("customer_id"),
         F.col("invoice_date").cast("timestamp_ntz").alias("invoice_date"),
         F.col("best.country").alias("country"),
-        C.status_id(inv, rules).alias("status_id"),
-        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(24,4)")).cast("decimal(38,4)").alias("revenue"),
+        C.status_id(F.col("invoice_no"), rules).alias("status_id"),
+        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,4)")).cast("decimal(38,4)").alias("revenue"),
         F.col("n_lines").cast("bigint").alias("n_lines"),
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
     )
 
 
+def order_facts(typed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Order headers plus each order's accepted-line measures, in one two-level aggregation.
+
+    Columns: the five ``orders`` columns, then ``revenue`` (exact sum of accepted line revenue),
+    ``n_lines`` and ``units`` over the order's accepted lines (0 lines means no sales).
+    """
+    return orders_from_partials(order_partials(typed, rules), rules)
+
+
 ORDER_COLUMNS = ("invoice_no", "customer_id", "invoice_date", "country", "status_id")
 
 
