@@ -467,3 +467,18 @@ def ad_hoc_model_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.adhoc import REVENUE_BY_STATUS_AND_REGION, query_model
 
     return query_model(model_from_source(spark, source_dir), REVENUE_BY_STATUS_AND_REGION)
+
+
+# ---- baskets ------------------------------------------------------------------------------
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.baskets import product_pair_affinity as report
+
+    return report(model_from_source(spark, source_dir))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.baskets import frequent_itemsets as report
+
+    return report(model_from_source(spark, source_dir))
