@@ -1,13 +1,11 @@
 """Market-basket analysis: product pairs bought together, and frequent itemsets of any size.
 
-A basket is the set of distinct stock codes on one completed order's accepted lines. Both
-jobs are exact and level-wise (Apriori): a set can only be as frequent as each of its
-subsets, so every level keeps only items and sets that already passed the threshold before
-the next, larger level is counted. Pair counting meets baskets with themselves on the order
-number, restricted to frequent items; a very wide order is split across tasks by adaptive
-skew handling of that join. Larger sets are counted from the item side: each candidate's
-items meet the baskets holding them, and a basket supports the candidate when it holds all
-of its items. Each level is checkpointed so lineage never grows with the number of levels.
+A basket is the set of distinct stock codes on one completed order's accepted lines. Pair
+counting first drops codes below the threshold (a pair can be no more frequent than either
+code), then meets baskets with themselves on the order number; a very wide order is split
+across tasks by adaptive skew handling of that join. Itemsets of every size come from
+Spark's parallel FP-growth, which shards baskets by item group and mines each shard's
+conditional tree independently. Both results are exact.
 """
 
 from __future__ import annotations
@@ -16,6 +14,7 @@ import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from tillroll.functions import classify as C
@@ -76,56 +75,31 @@ def support_threshold(min_support: float, n_baskets: int) -> int:
 
 
 def frequent_itemsets(m: Model, min_support: float = 0.01, max_size: int | None = None) -> DataFrame:
-    """Every code set contained in at least ``min_support`` of completed baskets, with its count."""
+    """Every code set contained in at least ``min_support`` of completed baskets, with its count.
+
+    Counting runs on Spark's parallel FP-growth: baskets are sharded by item group, each
+    shard grows its own conditional FP-tree, so no basket list, candidate list or tree ever
+    lives in one place. The whole-count threshold is computed exactly and handed over as a
+    fraction half a basket below it, so the library's own rounding lands on the same count.
+    """
     items = baskets(m)
-    n_baskets = items.select("invoice_no").distinct().count()
+    per_basket = checkpoint(items.groupBy("invoice_no").agg(F.collect_list("stock_code").alias("items")))
+    n_baskets = per_basket.count()
+    if n_baskets == 0:
+        return per_basket.select("items", F.lit(None).cast("bigint").alias("freq"))
     threshold = support_threshold(min_support, n_baskets)
-
-    level1 = _item_counts(items).filter(F.col("orders") >= threshold)
-    level1 = checkpoint(level1.select(F.array("stock_code").alias("items"), F.col("orders").alias("freq")))
-    results = [level1]
-    frequent_codes = level1.select(F.col("items")[0].alias("stock_code"))
-    pruned = checkpoint(items.join(frequent_codes, "stock_code", "left_semi"))
-
-    pairs = _pair_counts(pruned).filter(F.col("pair_orders") >= threshold)
-    current = checkpoint(
-        pairs.select(F.array("code_a", "code_b").alias("items"), F.col("pair_orders").alias("freq"))
-    )
-    size = 2
-    while (max_size is None or size <= max_size) and not current.isEmpty():
-        results.append(current)
-        if max_size is not None and size == max_size:
-            break
-        current = checkpoint(_next_level(current, pruned, size, threshold))
-        size += 1
-
-    out = results[0]
-    for df in results[1:]:
-        out = out.unionByName(df)
-    return out.select(F.col("items"), F.col("freq").cast("bigint"))
-
-
-def _next_level(sets: DataFrame, basket_items: DataFrame, size: int, threshold: int) -> DataFrame:
-    """Frequent sets of ``size + 1`` codes from frequent sets of ``size`` codes."""
-    prefix = F.slice(F.col("items"), 1, size - 1)
-    left = sets.select(prefix.alias("prefix"), F.element_at("items", size).alias("a"))
-    right = sets.select(prefix.alias("prefix"), F.element_at("items", size).alias("b"))
-    # Apriori candidates: two sets sharing every code but the last, joined on that prefix.
-    candidates = (
-        left.join(right, "prefix")
-        .filter(F.col("a") < F.col("b"))
-        .select(F.concat("prefix", F.array("a", "b")).alias("items"))
-        .distinct()
-    )
-    exploded = candidates.select("items", F.explode("items").alias("stock_code"))
-    holding = exploded.join(basket_items, "stock_code")
-    per_basket = holding.groupBy("items", "invoice_no").agg(F.count(F.lit(1)).alias("held"))
-    complete = per_basket.filter(F.col("held") == size + 1)
-    return (
-        complete.groupBy("items")
-        .agg(F.count(F.lit(1)).alias("freq"))
-        .filter(F.col("freq") >= threshold)
-    )
+    shards = max(per_basket.sparkSession.sparkContext.defaultParallelism,
+                 int(per_basket.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    model = FPGrowth(
+        itemsCol="items",
+        minSupport=(threshold - 0.5) / n_baskets,
+        minConfidence=1.0,
+        numPartitions=shards,
+    ).fit(per_basket)
+    out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    if max_size is not None:
+        out = out.filter(F.size("items") <= max_size)
+    return out
 
 
 # ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
