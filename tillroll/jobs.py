@@ -482,3 +482,10 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.baskets import frequent_itemsets as report
 
     return report(model_from_source(spark, source_dir))
+
+
+def stratified_invoice_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All raw lines of 20 seeded-random invoices per month, for manual review."""
+    from tillroll.plans.sampling import stratified_invoice_sample as report
+
+    return report(typed_lines(spark, source_dir))
