@@ -23,6 +23,7 @@ from tillroll.functions.money import (
 from tillroll.operators.model import Model, completed_orders
 from tillroll.operators.model_sql import sql_money, sql_percent, sql_ratio, with_model
 from tillroll.operators.ranking import global_positions
+from tillroll.session import checkpoint
 
 _DAY_MICROS = 86_400_000_000
 _RATIO_PLACES = 9
@@ -159,7 +160,10 @@ def customer_rfm_scores(m: Model) -> DataFrame:
             F.col("total_spend"),
         )
     )
-    n_customers = base.agg(F.count(F.lit(1)).alias("n")).scalar()
+    # One row per customer, read by the count and by three range-partitioned numberings:
+    # materialize it once instead of recomputing it from the lines for each of them.
+    base = checkpoint(base)
+    n_customers = F.lit(base.count())
 
     def score(df: DataFrame, order, name: str) -> DataFrame:
         ranked = global_positions(df, order + [F.col("customer_id").asc()], position_name="_pos")
