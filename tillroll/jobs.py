@@ -489,3 +489,10 @@ def stratified_invoice_sample(spark: SparkSession, source_dir: str) -> DataFrame
     from tillroll.plans.sampling import stratified_invoice_sample as report
 
     return report(typed_lines(spark, source_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Registered buyers in four k-means segments of recency, frequency and spend."""
+    from tillroll.plans.clusters import customer_kmeans_segments as report
+
+    return report(model_from_source(spark, source_dir))

@@ -138,16 +138,12 @@ def eligible_orders(m: Model) -> DataFrame:
     return completed_orders(m).filter(registered() & F.col("invoice_date").isNotNull())
 
 
-def customer_rfm_scores(m: Model) -> DataFrame:
-    """Recency, frequency and monetary value of each registered buyer with 1-5 scores.
-
-    A customer at position p (from 0) among all N customers, best first, scores
-    ``5 - floor(5p / N)``. Positions come from ``global_positions``, a distributed numbering.
-    """
+def rfm_base(m: Model) -> DataFrame:
+    """``(customer_id, recency_days, frequency, total_spend)`` per registered buyer with a dated order."""
     orders = completed_orders(m)
     reference = orders.agg(F.max("invoice_date").alias("ref")).scalar()
     last = orders.filter(registered()).groupBy("customer_id").agg(F.max("invoice_date").alias("last_order"))
-    base = (
+    return (
         customer_value(m)
         .join(last, "customer_id")
         .filter(F.col("last_order").isNotNull())
@@ -160,6 +156,15 @@ def customer_rfm_scores(m: Model) -> DataFrame:
             F.col("total_spend"),
         )
     )
+
+
+def customer_rfm_scores(m: Model) -> DataFrame:
+    """Recency, frequency and monetary value of each registered buyer with 1-5 scores.
+
+    A customer at position p (from 0) among all N customers, best first, scores
+    ``5 - floor(5p / N)``. Positions come from ``global_positions``, a distributed numbering.
+    """
+    base = rfm_base(m)
     # One row per customer, read by the count and by three range-partitioned numberings:
     # materialize it once instead of recomputing it from the lines for each of them.
     base = checkpoint(base)
