@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +13,13 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 
 
+#: A Latin word and the mark after it; the tokenizers' own word split cuts these in the same way.
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: Byte-level vocabularies write printable bytes as themselves, the others as characters from 256 up.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -26,7 +35,7 @@ class PieceEncoder:
     At most twice ``limit`` pieces stay cached; those in use outlive the others.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 400_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,10 +46,22 @@ class PieceEncoder:
         self.spaces, self.limit = spaces, limit
         self.ids: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.space = chr(BYTE_CHARS[32]) if spaces else ""
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.marks = {x: self.direct([x])[0] for x in ["", *".,;:!?"]}
+
+    def plain(self, word: str) -> bytes:
+        """The ids of a Latin word, straight from the library's model without its word split."""
+        if not self.spaces:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARS)
+        found = self.tokenizer.model.tokenize(self.space + word)
+        return array(self.code, [x.id for x in found]).tobytes()
 
     def direct(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+        return [array(self.code, x.ids).tobytes() for x in found]
 
     def learn(self, pieces: set[str]) -> None:
         new = [x for x in pieces if x not in self.ids]
@@ -48,7 +69,15 @@ class PieceEncoder:
             self.older, self.ids = self.ids, {}
             new = list(pieces)
         self.ids.update((x, self.older[x]) for x in new if x in self.older)
-        new = [x for x in new if x not in self.older]
+        other = []
+        for x in new:
+            if x in self.older:
+                continue
+            if word := PLAIN.fullmatch(x):
+                self.ids[x] = self.plain(word[1]) + self.marks[word[2]]
+            else:
+                other.append(x)
+        new = other
         self.ids.update(zip(new, self.direct([" " + x for x in new] if self.spaces else new)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
