@@ -91,7 +91,7 @@ def train(examples: DataFrame, passes: int = 3) -> tuple[np.ndarray, np.ndarray]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(weights[used])], names=["i", "w"])
 
     rows = examples.select("text", F.col("label").cast("int")).mapInArrow(extract, "key long, label int, present binary")
-    found = rows.coalesce(1).mapInArrow(fit, "i long, w double").toPandas()
+    found = rows.repartition(1).mapInArrow(fit, "i long, w double").toPandas()
     return found["i"].to_numpy(), found["w"].to_numpy()
 
 
