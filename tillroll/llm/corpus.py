@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hash of each word, computed once per process while the word stays cached."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 300_000):
         super().__init__()
         self.limit = limit
 
@@ -57,6 +57,10 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), U64, len(words))
 
 
+#: Shared by the operators that compare lower-cased words.
+WORDS = WordHashes()
+
+
 def lower_words(text: str) -> list[bytes]:
     """Words between ASCII white space, with only A-Z lower-cased."""
     return text.encode("utf-8", "surrogatepass").lower().split()

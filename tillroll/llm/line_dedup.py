@@ -15,13 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import FIRST, U64, WordHashes, lower_words, mix, read_documents, texts_of
+from tillroll.llm.corpus import FIRST, U64, WORDS, lower_words, mix, read_documents, stored, texts_of
 
 LINE, WINDOW = 24, 24
 #: Words on each side of a match that are carried along to extend it.
 REACH = 48
 
-WORDS = WordHashes()
 #: Marks the bytes that separate words.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -185,7 +184,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     docs = docs.drop("removed_words").withColumn("doc_id", F.col("doc_id").cast("long"))
     names = docs.columns
-    runs = matched_runs(selected_lines(docs))
+    runs = matched_runs(stored(selected_lines(docs), "fingerprints"))
     around = surroundings(docs, runs)
     head = around.select("src", (F.col("src_pos")).alias("head"), "before")
     tail = around.select("src", (F.col("src_pos")).alias("tail"), "after")
