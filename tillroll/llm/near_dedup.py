@@ -16,13 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import FIRST, SECOND, U64, WordHashes, lower_words, mix, read_documents, stored, texts_of
+from tillroll.llm.corpus import FIRST, SECOND, U64, WORDS, lower_words, mix, read_documents, stored, texts_of
 
 BANDS, ROWS = 32, 4
 #: Odd multipliers, one hash function for each minimum.
@@ -31,11 +32,11 @@ FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=U64)) | U64(1)
 SMALL_BUCKET = 12
 #: How far below the wanted similarity an estimate may lie: four standard errors.
 SLACK = 0.16
+#: Size of the bit map that picks the documents whose sets are compared.
+FILTER_BITS = 1 << 24
 #: The low bit of every 2-bit field of a 64-bit word.
 LOW_BITS = 0x5555555555555555
 
-WORDS = WordHashes()
-
 
 def shingles(text: str, size: int) -> np.ndarray:
     """Sorted distinct hashes of the text's runs of ``size`` words; of all words if it has fewer."""
@@ -145,6 +146,27 @@ def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").where("n_a > 0").join(side("b"), "b").where(lengths & near).select("a", "b")
 
 
+def possibly_in(ids: DataFrame):
+    """A test of ``doc_id`` that holds for all of ``ids`` and for few others.
+
+    It reads a bit map of fixed size, so that most other documents are left out before their
+    texts are shuffled. When ``ids`` grow beyond it, it lets more through and costs no more.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    words = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("word")
+    ).toPandas()
+    table = np.zeros(FILTER_BITS // 32, np.uint32)
+    table[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64).astype(np.uint32)
+
+    @F.pandas_udf("boolean")
+    def present(bits: pd.Series) -> pd.Series:
+        at = bits.to_numpy(np.int64)
+        return pd.Series((table[at // 32] >> (at % 32).astype(np.uint32)) & np.uint32(1) == 1)
+
+    return present(bit)
+
+
 def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets share at least ``percent`` of their union."""
 
@@ -163,7 +185,8 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = stored(docs.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items binary"), "shingle-sets")
+    near = docs.where(possibly_in(involved))
+    full = stored(near.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items binary"), "shingle-sets")
     side = lambda x, name: full.select(F.col("doc_id").alias(x), F.col("items").alias(name))
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(check, "a long, b long")
 
