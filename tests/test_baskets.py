@@ -67,12 +67,6 @@ def test_frequent_itemsets_equal_every_subset_count(spark):
         assert got == expected, support
 
 
-def test_frequent_itemsets_size_limit(spark):
-    m = _small_model(spark)
-    got = baskets.frequent_itemsets(m, 0.2, max_size=1).collect()
-    assert got and all(len(r["items"]) == 1 for r in got)
-
-
 def test_pair_affinity_equals_python_pair_counts(spark):
     m = _small_model(spark)
     bs = _python_baskets(m)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)$"
-US_LAYOUT = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):([0-5]\d)$"
+ISO_LAYOUT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):([0-5]\d):([0-5]\d)\z"
+US_LAYOUT = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):([0-5]\d)\z"
 
 
 def _group(text: Column, pattern: str, idx: int) -> Column:

@@ -63,7 +63,7 @@ def product_pair_affinity(m: Model, min_orders: int = 20) -> DataFrame:
             F.col("pair_orders").cast("bigint"),
             F.col("orders_a").cast("bigint"),
             F.col("orders_b").cast("bigint"),
-            (F.col("pair_orders").cast("double") * n_baskets / (F.col("orders_a") * F.col("orders_b")).cast("double"))
+            (F.col("pair_orders").cast("double") * n_baskets / (F.col("orders_a").cast("double") * F.col("orders_b").cast("double")))
             .alias("lift"),
         )
     )
@@ -74,7 +74,7 @@ def support_threshold(min_support: float, n_baskets: int) -> int:
     return max(1, math.ceil(Decimal(str(min_support)) * n_baskets))
 
 
-def frequent_itemsets(m: Model, min_support: float = 0.01, max_size: int | None = None) -> DataFrame:
+def frequent_itemsets(m: Model, min_support: float = 0.01) -> DataFrame:
     """Every code set contained in at least ``min_support`` of completed baskets, with its count.
 
     Counting runs on Spark's parallel FP-growth: baskets are sharded by item group, each
@@ -96,10 +96,7 @@ def frequent_itemsets(m: Model, min_support: float = 0.01, max_size: int | None
         minConfidence=1.0,
         numPartitions=shards,
     ).fit(per_basket)
-    out = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
-    if max_size is not None:
-        out = out.filter(F.size("items") <= max_size)
-    return out
+    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
 
 
 # ---- reference SQL (DuckDB) used by the tests ---------------------------------------------

@@ -56,7 +56,8 @@ def cancellation_lift(m: Model, min_lines: int = 30, n: int = 15) -> DataFrame:
     all_lines = overall.select("t").scalar()
     rates = cancellation_rates(m, min_lines, n)
     # (c / t) / (C / T) = c * T / (t * C), exact.
-    lift = ratio(F.col("cancelled_lines") * all_lines, F.col("total_lines") * all_cancelled)
+    wide = lambda count: count.cast("decimal(38,0)")
+    lift = ratio(wide(F.col("cancelled_lines")) * all_lines, wide(F.col("total_lines")) * all_cancelled)
     return rates.select(
         "*",
         percent(all_cancelled, all_lines).alias("baseline_pct"),

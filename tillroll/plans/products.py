@@ -94,15 +94,15 @@ def _quarter_labels(quarters: DataFrame) -> list[str]:
 
 def product_quarter_matrix(m: Model, n: int = 5) -> DataFrame:
     """``top_product_quarters`` with one row per description and a zero-filled column per quarter."""
-    long = top_product_quarters(m, n).filter(F.col("quarter").isNotNull())
+    long = top_product_quarters(m, n)
     labels = _quarter_labels(long)
     wide = long.groupBy("description").pivot("quarter", labels).agg(F.first("revenue"))
-    return wide.na.fill(0, subset=labels).orderBy("description") if labels else wide
+    return wide.na.fill(0, subset=labels).orderBy("description") if labels else long.select("description").distinct()
 
 
 def product_seasonality(m: Model, n: int = 5) -> DataFrame:
     """Spread of each top description's revenue across the zero-filled quarters of the result."""
-    long = top_product_quarters(m, n).filter(F.col("quarter").isNotNull())
+    long = top_product_quarters(m, n)
     labels = _quarter_labels(long)
     zero = F.lit(0).cast("decimal(38,2)")
     cells = F.array(

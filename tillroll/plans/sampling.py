@@ -5,18 +5,12 @@ seed picks the same invoices on any cluster and any partitioning. An invoice's m
 that of its earliest line. Per month, the ``per_month`` invoices with the smallest draws
 are kept, and every raw line of a kept invoice is returned, rejected lines included.
 
-No month is ever gathered into one task: a seeded Bernoulli pass first keeps a few more
-invoices than needed per month (the fraction comes from a per-month count, a partial
-aggregate), and only those candidates are ranked. Draws below the month's cut are
-uniform, so the oversampled candidates hold the month's true smallest draws unless the
-month falls more than eight standard deviations short, in which case it keeps all of its
-candidates.
+Ranking stops early: Spark keeps at most ``per_month`` invoices of a month in each task before
+the months are brought together.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,11 +34,9 @@ def stratified_invoice_sample(typed: DataFrame, per_month: int = 20, seed: int =
     """All lines of up to ``per_month`` seeded-random invoices from every month."""
     draws = invoice_draws(typed, seed)
     sizes = draws.groupBy(F.col("month").alias("size_month")).agg(F.count(F.lit(1)).alias("invoices"))
-    wanted = per_month + 8 * math.sqrt(per_month) + 16
     candidates = (
         draws.join(sizes, F.col("month").eqNullSafe(F.col("size_month")))
         .drop("size_month")
-        .filter(F.col("draw") < F.least(F.lit(1.0), F.lit(wanted) / F.col("invoices")))
     )
     ranked = candidates.withColumn(
         "sample_rank", F.row_number().over(Window.partitionBy("month").orderBy("draw", "invoice_no"))
