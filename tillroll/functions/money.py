@@ -3,7 +3,7 @@
 Sums stay in decimal so that a total never depends on how rows were partitioned. Ratios
 are rounded half away from zero on whole numbers of units (``decimal(38,0)``): Spark's
 decimal ``/`` rounds to six places, and rounding twice can move a half-cent result, so the
-quotient is taken with the exact integral ``div``.
+quotient is taken of whole multiples only.
 """
 
 from __future__ import annotations
@@ -38,10 +38,10 @@ def to_units(col: Column, scale: int = UNIT_SCALE) -> Column:
 def _floor_div(x: Column, y: Column) -> Column:
     """``floor(x / y)`` for whole, non-negative ``x`` and positive ``y``.
 
-    Spark's integral ``div`` divides decimals exactly; its result is a long, so a quotient
-    must stay below 9.2e18 units (about 92 trillion at two places).
+    With the remainder taken off first, decimal division has nothing to round. Spark's integral
+    ``div`` would return a long, which wraps silently above 9.2e18.
     """
-    return F.call_function("div", x, y).cast("decimal(38,0)")
+    return ((x - x % y) / y).cast("decimal(38,0)")
 
 
 def rounded_quotient(num_units: Column, den_units: Column, shift: int = 0) -> Column:
