@@ -109,3 +109,14 @@ def test_frequent_itemsets_complete_on_small_tables(spark, tiny):
                 bigger = tuple(sorted(items + (extra,)))
                 if count(bigger) >= threshold:
                     assert bigger in got, bigger
+
+
+def test_a_wide_order_is_counted_once_per_pair_and_in_many_groups(spark):
+    from tillroll.plans.baskets import _pair_blocks, _pair_counts
+
+    wide = [("wide", f"c{i:04d}") for i in range(700)]
+    items = spark.createDataFrame([*wide, ("small", "c0000"), ("small", "c0001")], "invoice_no string, stock_code string")
+    pairs = _pair_counts(items)
+    assert pairs.count() == 700 * 699 // 2
+    assert [tuple(r) for r in pairs.where("pair_orders <> 1").collect()] == [("c0000", "c0001", 2)]
+    assert _pair_blocks(items).where("invoice_no = 'wide'").select("low", "high").distinct().count() == 6

@@ -2,8 +2,8 @@
 
 A basket is the set of distinct stock codes on one completed order's accepted lines. Pair
 counting first drops codes below the threshold (a pair can be no more frequent than either
-code), then meets baskets with themselves on the order number; a very wide order is split
-across tasks by adaptive skew handling of that join. Itemsets of every size come from
+code), then meets baskets with themselves on the order number; a very wide order is cut into
+blocks of codes, and each pair of blocks is a group of its own. Itemsets of every size come from
 Spark's parallel FP-growth, which shards baskets by item group and mines each shard's
 conditional tree independently. Both results are exact.
 """
@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
@@ -22,6 +22,9 @@ from tillroll.operators.model import Model
 from tillroll.operators.model_sql import with_model
 from tillroll.session import checkpoint
 
+#: Codes of an order that meet each other in one group of the pair join.
+BLOCK = 256
+
 
 def baskets(m: Model) -> DataFrame:
     """Distinct ``(invoice_no, stock_code)`` of completed orders' accepted lines."""
@@ -33,12 +36,30 @@ def _item_counts(basket_items: DataFrame) -> DataFrame:
     return basket_items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def _pair_blocks(basket_items: DataFrame) -> DataFrame:
+    """Each code once for every pair of blocks of its order in which it meets other codes.
+
+    An order's codes are dealt over blocks of about ``BLOCK`` codes; most orders have one.
+    """
+    width = F.count(F.lit(1)).over(Window.partitionBy("invoice_no"))
+    return (
+        basket_items.withColumn("blocks", F.ceil(width / F.lit(BLOCK)))
+        .withColumn("block", F.expr("pmod(xxhash64(stock_code), blocks)"))
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        .select("invoice_no", "stock_code", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+
+
 def _pair_counts(basket_items: DataFrame) -> DataFrame:
-    a = basket_items.select("invoice_no", F.col("stock_code").alias("code_a"))
-    b = basket_items.select("invoice_no", F.col("stock_code").alias("code_b"))
+    """How many orders hold each pair of codes; a wide order's pairs spread over many tasks."""
+    placed = _pair_blocks(basket_items)
+    a = placed.withColumnsRenamed({"stock_code": "code_a", "block": "block_a"})
+    b = placed.withColumnsRenamed({"stock_code": "code_b", "block": "block_b"})
+    # codes of the same block meet only where both blocks are that one
+    once = (F.col("low") == F.col("high")) | (F.col("block_a") != F.col("block_b"))
     return (
-        a.join(b, "invoice_no")
-        .filter(F.col("code_a") < F.col("code_b"))
+        a.join(b, ["invoice_no", "low", "high"])
+        .filter((F.col("code_a") < F.col("code_b")) & once)
         .groupBy("code_a", "code_b")
         .agg(F.count(F.lit(1)).alias("pair_orders"))
     )
