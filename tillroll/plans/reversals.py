@@ -17,24 +17,23 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import classify as C
 from tillroll.plans.customers import registered
-from tillroll.plans.products import _ranked_products, product_sales
+from tillroll.plans.products import _ranked_products, completed_lines
 from tillroll.operators.model import Model
 from tillroll.operators.model_sql import sql_money, with_model
 
 MATCH_KEY = ("customer_id", "stock_code", "unit_price", "abs_quantity", "day")
 
 
-def _side(m: Model, status: int, positive: bool) -> DataFrame:
-    qty = F.col("quantity")
+def _side(m: Model, status: int, min_units: int = 1) -> DataFrame:
+    """Dated lines of at least ``min_units`` units: sales (status 1) or cancelled ones (status 2)."""
+    sold = status == 1
+    units = F.col("quantity") if sold else -F.col("quantity")
     cancelled = C.is_cancellation(F.col("invoice_no"), m.rules)
-    lines = m.order_lines.filter((qty > 0) if positive else (qty < 0)).filter(
-        ~cancelled if status == 1 else cancelled
-    )
+    lines = m.order_lines.filter((units >= min_units) & (~cancelled if sold else cancelled))
     heads = m.orders.filter((F.col("status_id") == status) & F.col("invoice_date").isNotNull())
-    if status == 1:
+    if sold:
         heads = heads.filter(registered())
     return lines.join(heads.select("invoice_no", "customer_id", "invoice_date"), "invoice_no").select(
-        "line_id",
         "invoice_no",
         "customer_id",
         "stock_code",
@@ -42,68 +41,68 @@ def _side(m: Model, status: int, positive: bool) -> DataFrame:
         "quantity",
         "line_revenue",
         "invoice_date",
-        F.abs(qty).alias("abs_quantity"),
+        units.alias("abs_quantity"),
         F.to_date("invoice_date").alias("day"),
     )
 
 
 def _numbered(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*MATCH_KEY).orderBy("invoice_date", "invoice_no", "line_id")
+    # lines of one invoice that share a match key are equal in every column, so ties do not matter
+    w = Window.partitionBy(*MATCH_KEY).orderBy("invoice_date", "invoice_no")
     return df.withColumn("seq", F.row_number().over(w))
 
 
-def reversal_pairs(m: Model) -> DataFrame:
-    """Kept pairs with the sale's ``line_id`` (for removal) and both invoice numbers."""
-    cancel = _side(m, 2, positive=False)
-    sale = _side(m, 1, positive=True).join(
-        cancel.select(*MATCH_KEY).distinct(), list(MATCH_KEY), "left_semi"
+def same_day_reversals(m: Model, min_units: int = 1) -> DataFrame:
+    """Completed sales lines paired with the cancellation lines that reverse them the same day."""
+    cancel = _side(m, 2, min_units)
+    sale = _side(m, 1, min_units).join(cancel.select(*MATCH_KEY).distinct(), list(MATCH_KEY), "left_semi")
+    numbered = _numbered(cancel).select(
+        *MATCH_KEY, "seq", F.col("invoice_no").alias("cancel_invoice_no"), F.col("invoice_date").alias("cancelled_at")
     )
-    s = _numbered(sale).alias("s")
-    c = _numbered(cancel).alias("c")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"c.{k}")) for k in MATCH_KEY] + [F.col("s.seq") == F.col("c.seq")]
-    return s.join(c, cond).filter(F.col("c.invoice_date") >= F.col("s.invoice_date")).select(
-        F.col("s.line_id").alias("line_id"),
-        F.col("s.invoice_no").alias("invoice_no"),
-        F.col("c.invoice_no").alias("cancel_invoice_no"),
-        F.col("s.customer_id").alias("customer_id"),
-        F.col("s.stock_code").alias("stock_code"),
-        F.col("s.quantity").alias("quantity"),
-        F.col("s.line_revenue").alias("line_revenue"),
+    return (
+        _numbered(sale)
+        .join(numbered, [*MATCH_KEY, "seq"])
+        .filter(F.col("cancelled_at") >= F.col("invoice_date"))
+        .select("invoice_no", "cancel_invoice_no", "customer_id", "stock_code", "quantity", "line_revenue")
     )
 
 
-def same_day_reversals(m: Model) -> DataFrame:
-    """Completed sales lines paired with the cancellation lines that reverse them the same day."""
-    return reversal_pairs(m).drop("line_id")
-
-
 def top_products_without_reversals(m: Model, n: int = 10) -> DataFrame:
-    """``top_products`` after removing each sale line occurrence that was reversed the same day."""
-    lines = m.order_lines.filter(~C.is_cancellation(F.col("invoice_no"), m.rules)).join(
-        reversal_pairs(m).select("line_id"), "line_id", "left_anti"
+    """``top_products`` after removing each sale line occurrence that was reversed the same day.
+
+    Reversed lines are taken off the sums of their order and code, and an order counts for a
+    code while lines of it remain.
+    """
+    columns = ("stock_code", "invoice_no", "line_revenue", "quantity")
+    sold = completed_lines(m).select(*columns, F.lit(1).alias("lines"))
+    taken_off = same_day_reversals(m).select(
+        "stock_code", "invoice_no", (-F.col("line_revenue")).alias("line_revenue"), (-F.col("quantity")).alias("quantity"),
+        F.lit(-1).alias("lines"),
+    )
+    per_order = sold.unionByName(taken_off).groupBy("stock_code", "invoice_no").agg(
+        F.sum("line_revenue").alias("revenue"), F.sum("quantity").alias("units"), F.sum("lines").alias("lines")
+    )
+    per_code = per_order.filter("lines > 0").groupBy("stock_code").agg(
+        F.sum("revenue").alias("revenue_exact"), F.sum("units").alias("total_units"), F.count(F.lit(1)).alias("orders")
     )
-    return _ranked_products(product_sales(lines), m, n, ascending=False)
+    return _ranked_products(per_code, m, n, ascending=False)
 
 
 def bulk_order_outliers(m: Model, min_units: int = 10_000) -> DataFrame:
-    """Completed sales lines of at least ``min_units`` units, flagged when reversed the same day."""
-    big = m.order_lines.filter(
-        (F.col("quantity") >= min_units) & ~C.is_cancellation(F.col("invoice_no"), m.rules)
-    )
+    """Completed sales lines of at least ``min_units`` units, flagged when reversed the same day.
+
+    A reversal cancels the same quantity, so only lines of that size are matched.
+    """
+    key = ["invoice_no", "stock_code", "quantity", "line_revenue"]
+    order = Window.partitionBy(*key).orderBy(F.lit(1))
+    big = completed_lines(m).filter(F.col("quantity") >= min_units).select(*key)
     heads = m.orders.filter(F.col("status_id") == 1).select("invoice_no", "customer_id", "invoice_date")
-    reversed_ids = reversal_pairs(m).select("line_id", F.lit(True).alias("reversed"))
+    taken_back = same_day_reversals(m, min_units).groupBy(*key).agg(F.count(F.lit(1)).alias("n_reversed"))
     return (
-        big.join(heads, "invoice_no")
-        .join(reversed_ids, "line_id", "left")
-        .select(
-            "invoice_no",
-            "stock_code",
-            "quantity",
-            "line_revenue",
-            "customer_id",
-            "invoice_date",
-            F.coalesce("reversed", F.lit(False)).alias("reversed"),
-        )
+        big.withColumn("copy", F.row_number().over(order))
+        .join(heads, "invoice_no")
+        .join(taken_back, key, "left")
+        .select(*key, "customer_id", "invoice_date", (F.col("copy") <= F.coalesce("n_reversed", F.lit(0))).alias("reversed"))
     )
 
 
