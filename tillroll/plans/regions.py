@@ -7,7 +7,7 @@ the number of countries in the world, so it is broadcast. Invoice-level reports
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
@@ -27,18 +27,19 @@ def region_revenue(m: Model) -> DataFrame:
     Orders whose country matches no lookup row leave the rows but stay in the denominator,
     so shares may sum below 100.
     """
-    orders = completed_orders(m)
-    total = orders.agg(F.sum("revenue").alias("t")).scalar()
+    by_country = completed_orders(m).groupBy("country").agg(F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("orders"))
+    # one row per country is left here, so a window over all of them is small
+    with_total = by_country.withColumn("total", F.sum("rev").over(Window.partitionBy()))
     per = (
-        orders.join(_regions(m), "country")
+        with_total.join(_regions(m), "country")
         .groupBy("region")
-        .agg(F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("orders"))
+        .agg(F.sum("rev").alias("rev"), F.sum("orders").alias("orders"), F.first("total").alias("total"))
     )
     return per.select(
         "region",
         round_half_up(F.col("rev")).alias("revenue"),
         F.col("orders").cast("bigint"),
-        percent(F.col("rev"), total).alias("pct_of_total"),
+        percent(F.col("rev"), F.col("total")).alias("pct_of_total"),
         F.col("rev").alias("_rev"),
     ).orderBy(F.col("_rev").desc(), "region").drop("_rev")
 
