@@ -339,9 +339,13 @@ def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store a model build and check its tables, so that the log is read once for each of them."""
     from tillroll.plans.quality import check_constraints as report
+    from tillroll.session import storage_dir
+    from tillroll.sources.store import load_model, store_model
 
-    return report(model_from_source(spark, source_dir))
+    build = store_model(model_from_source(spark, source_dir), storage_dir(spark, "checked_model", fresh=False))
+    return report(load_model(spark, build))
 
 
 def duplicate_line_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,12 +395,16 @@ def quarantine_csv_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type the raw log once and store it as a new staged-log folder; returns the stored rows."""
+    """Type the raw log and store it as the latest staged log; returns the stored rows.
+
+    Readers find it with ``store.latest_build`` and see the earlier one until this one is whole.
+    """
     from tillroll.session import storage_dir
+    from tillroll.sources.store import write_tables
 
-    path = storage_dir(spark, "staged_invoice_lines")
-    typed_lines(spark, source_dir).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    root = storage_dir(spark, "staged_invoice_lines", fresh=False)
+    build = write_tables({"invoice_lines": typed_lines(spark, source_dir)}, root)
+    return spark.read.parquet(f"{build}/invoice_lines")
 
 
 def build_retail_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -421,12 +429,13 @@ def cleaned_transactions_export(spark: SparkSession, source_dir: str) -> DataFra
     from tillroll import schema as sch
     from tillroll.operators.model import cleaned_transactions
     from tillroll.session import storage_dir
-    from tillroll.sources.store import read_back_csv, write_csv
+    from tillroll.sources.store import mark_complete, new_build_path, read_back_csv, write_csv
 
-    path = storage_dir(spark, "cleaned_transactions")
+    build = new_build_path(storage_dir(spark, "cleaned_transactions", fresh=False))
     flat = cleaned_transactions(typed_lines(spark, source_dir))
-    write_csv(flat, path)
-    return read_back_csv(spark, path, sch.CLEANED_TRANSACTIONS)
+    write_csv(flat, f"{build}/cleaned_transactions")
+    mark_complete(spark, build, ["cleaned_transactions"])
+    return read_back_csv(spark, f"{build}/cleaned_transactions", sch.CLEANED_TRANSACTIONS)
 
 
 def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -438,7 +447,7 @@ def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans import customers, products, regions, trend
     from tillroll.plans.cancellations import cancellation_rates
     from tillroll.session import storage_dir
-    from tillroll.sources.store import write_csv
+    from tillroll.sources.store import mark_complete, new_build_path, read_back_csv, write_csv
 
     m = model_from_source(spark, source_dir)
     reports = {
@@ -449,16 +458,17 @@ def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_segments": customers.customer_segments(m),
         "guest_vs_registered": customers.guest_vs_registered(m),
     }
-    root = storage_dir(spark, "reports")
+    build = new_build_path(storage_dir(spark, "reports", fresh=False))
     counts = []
     for name, df in reports.items():
-        path = f"{root}/{name}"
+        path = f"{build}/{name}"
         # Reports are aggregated, bounded tables: one ordered CSV file each.
         write_csv(df, path, single_file=True)
-        written = spark.read.option("header", True).csv(path)
+        written = read_back_csv(spark, path, df.schema)
         counts.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(
             F.lit(name).alias("report_name"), "n_rows"
         ))
+    mark_complete(spark, build, list(reports))
     return reduce(DataFrame.unionByName, counts)
 
 
