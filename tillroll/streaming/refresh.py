@@ -29,9 +29,8 @@ from tillroll.operators import model as M
 from tillroll.sources.tables import type_lines
 from tillroll.streaming.ledger import BatchLedger
 
-# Appended line ids pack the batch id above 40 bits of per-batch row id.
+# Appended line ids hold the batch id above 40 bits for the line's number in its batch.
 _LINE_ID_BITS = 40
-_MAX_ID_PARTITIONS = 128
 
 
 @dataclass(frozen=True)
@@ -63,12 +62,14 @@ ORDERS = Dimension(
 
 
 def _with_line_ids(df: DataFrame, batch_id: int) -> DataFrame:
-    """Unique ids across batches: the batch id in the high bits, a per-batch row id below."""
-    narrowed = df.coalesce(_MAX_ID_PARTITIONS)
-    return narrowed.select(
-        (F.lit(batch_id).cast("long") * F.lit(1 << _LINE_ID_BITS) + F.monotonically_increasing_id()).alias("line_id"),
-        "*",
-    )
+    """Unique ids across batches: the batch id in the high bits, the line's number below.
+
+    The partitions take turns in the numbering (with three of them, the second one numbers its
+    lines 1, 4, 7 and so on), so any number of partitions fits.
+    """
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    number = row * F.lit(df.rdd.getNumPartitions()) + F.spark_partition_id()
+    return df.select((F.lit(batch_id << _LINE_ID_BITS).cast("long") + number).alias("line_id"), "*")
 
 
 class DimensionRefresh:
