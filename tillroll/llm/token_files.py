@@ -86,8 +86,8 @@ def write_token_files(
 
         for batch in batches:
             texts, ids = texts_of(batch), batch.column("doc_id").to_pylist()
-            for at in range(0, len(texts), 64):
-                for doc_id, tokens in zip(ids[at : at + 64], encoder.encode(texts[at : at + 64])):
+            for at in range(0, len(texts), 256):
+                for doc_id, tokens in zip(ids[at : at + 256], encoder.encode(texts[at : at + 256])):
                     doc_ids.append(doc_id)
                     pieces.append(tokens + end)
                     held += len(pieces[-1]) // encoder.dtype.itemsize
