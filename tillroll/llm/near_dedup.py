@@ -7,8 +7,9 @@ compared. Linked documents form groups.
 
 A bucket never yields all its pairs unless it is small. In a large one every document is paired
 with the bucket's most central member only, the one that shares the most bucket places overall:
-the text that the others were copied from. Documents of large buckets also meet in finer
-buckets of two, four and eight bands, which separate the links that do not run over that member.
+the text that the others were copied from. The places in large buckets are dealt again to finer
+buckets of two, then four, then eight bands, as long as they stay large; those separate the links
+that do not run over that member.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def similarity(x: str, y: str):
 
 
 def bucket_pairs(places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs from the buckets of ``places`` (``key``, ``doc_id``), and the places in large buckets."""
+    """Pairs from the buckets of ``places`` (``key``, ``doc_id``, ``band``), and the places in large buckets."""
     sizes = places.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     shared = stored(places.join(sizes, "key"), "bucket-places")
     small = (
@@ -124,22 +125,25 @@ def bucket_pairs(places: DataFrame) -> tuple[DataFrame, DataFrame]:
     return small.unionByName(star).where("a <> b"), large
 
 
+def finer_places(large: DataFrame, signed: DataFrame, width: int) -> DataFrame:
+    """The places of large buckets again, each keyed by ``width`` neighbouring bands from its own on.
+
+    Documents that agree in all those bands share the coarser bucket too. Where that is small it
+    has given all its pairs already, so only places in large buckets need finer keys.
+    """
+    starts = large.groupBy("doc_id").agg(F.collect_list("band").alias("starts"))
+    at = starts.join(signed.select("doc_id", "bands"), "doc_id").select("doc_id", "bands", F.explode("starts").alias("band"))
+    keys = (F.get("bands", (F.col("band") + step) % BANDS) for step in range(width))
+    return at.select(F.xxhash64(F.lit(width), "band", *keys).alias("key"), "doc_id", "band")
+
+
 def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs ``a`` < ``b`` that share a bucket and look similar enough by their bits."""
-    single = signed.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    pairs, large = bucket_pairs(single.select("key", "doc_id"))
-    crowded = signed.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
-    finer = [
-        F.array(
-            *(
-                F.xxhash64(F.lit(width), F.lit(i), *(F.col("bands")[(i + step) % BANDS] for step in range(width)))
-                for i in range(BANDS)
-            )
-        )
-        for width in (2, 4, 8)
-    ]
-    deep, _ = bucket_pairs(crowded.select(F.explode(F.concat(*finer)).alias("key"), "doc_id"))
-    pairs = pairs.unionByName(deep).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs, large = bucket_pairs(signed.select("doc_id", F.posexplode("bands").alias("band", "key")))
+    for width in (2, 4, 8):
+        deep, large = bucket_pairs(finer_places(large, signed, width))
+        pairs = pairs.unionByName(deep)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     side = lambda x: signed.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
     near = similarity("bits_a", "bits_b") >= percent / 100 - SLACK
     lengths = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
