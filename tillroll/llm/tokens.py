@@ -59,7 +59,7 @@ class PieceEncoder:
     in a row then go to the library as a whole, since a run of spaces is split by what follows.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 500_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
