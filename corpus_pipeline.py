@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import read_documents, stored
 from tillroll.llm.line_dedup import remove_repeated_passages
 from tillroll.llm.near_dedup import near_duplicates
-from tillroll.llm.packing import packed_pieces
+from tillroll.llm.packing import pack_documents
+from tillroll.llm.tokens import BYTE_BPE, tokenizer_path
 from tillroll.llm.toxicity import score, toxicity_model
 
 
@@ -36,8 +37,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Pack what is left into training sequences of 1,024 tokens, similar documents together."""
-    return packed_pieces(docs)
+    """Pack what is left into training sequences of 1,024 tokens, similar documents together.
+
+    Each piece comes with its token ids and their checksum.
+    """
+    return pack_documents(docs, tokenizer_path(BYTE_BPE)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.fingerprints import edited_fingerprints, lexicon
@@ -120,6 +122,14 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert all(n <= 1024 and n & (n - 1) == 0 for n in filled.values())
 
 
+def test_pipeline_ends_in_sequences_of_tokens(spark, docs, texts):
+    expected, found = encoded(BYTE_BPE, texts), {}
+    for p in sorted(corpus_pipeline.pack(spark, docs, "").collect(), key=lambda p: (p.doc_id, p.start)):
+        found.setdefault(p.doc_id, []).extend(np.frombuffer(p.ids, "<u4").tolist())
+        assert p.ids_crc32 == zlib.crc32(p.ids)
+    assert found == {i: ids + [0] for i, ids in expected.items()}
+
+
 def test_hilbert_neighbours_touch():
     points = np.array(list(itertools.product(range(8), repeat=3)))
     ordered = points[np.argsort(hilbert_key(points, 3))]
