@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tillroll.llm import near_dedup
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.fingerprints import edited_fingerprints, lexicon
@@ -63,6 +64,31 @@ def test_near_duplicates_match_brute_force(docs, texts):
     assert found == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_links_far_from_the_centre_of_a_large_bucket(spark, monkeypatch):
+    # every bucket counts as large, so that a small family of edited copies behaves like a huge one
+    monkeypatch.setattr(near_dedup, "SMALL_BUCKET", 1)
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    rnd, template, rows = random.Random(11), [f"w{i}" for i in range(200)], []
+    for family in range(60):
+        edited = list(template)
+        for at in rnd.sample(range(200), 11):
+            edited[at] = f"f{family}x{at}"
+        for copy in range(2):
+            again = list(edited)
+            for at in rnd.sample(range(200), 10):
+                again[at] = f"f{family}c{copy}x{at}"
+            rows.append((len(rows), " ".join(again)))
+    sets = [{tuple(t.split()[i : i + 3]) for i in range(198)} for _, t in rows]
+    linked = [(i, j) for i, j in itertools.combinations(range(len(sets)), 2) if 2 * len(sets[i] & sets[j]) >= len(sets[i] | sets[j])]
+    group = list(range(len(sets)))
+    for _ in sets:
+        for i, j in linked:
+            group[i] = group[j] = min(group[i], group[j])
+    assert len(set(group)) > 20 and len(linked) > 40
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=3, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))

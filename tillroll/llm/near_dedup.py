@@ -8,8 +8,12 @@ compared. Linked documents form groups.
 A bucket never yields all its pairs unless it is small. In a large one every document is paired
 with the bucket's most central member only, the one that shares the most bucket places overall:
 the text that the others were copied from. The places in large buckets are dealt again to finer
-buckets of two, then four, then eight bands, as long as they stay large; those separate the links
+buckets of two, then four, then eight bands, as long as they stay large; those separate most links
 that do not run over that member.
+
+Where the links found so far leave a large bucket in several groups, its documents are joined on
+their rarest shingles. Two sets that are similar enough always share one of those, so no link
+between two groups is missed; pairs inside a group would change nothing and are left out.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ SMALL_BUCKET = 12
 SLACK = 0.16
 #: Size of the bit map that picks the documents whose sets are compared.
 FILTER_BITS = 1 << 24
+#: Slots in which the frequency of shingles is counted, as a power of two.
+SLOT_BITS = 20
+#: Documents with a common shingle are compared in blocks of about this size.
+BLOCK = 2000
 #: The low bit of every 2-bit field of a 64-bit word.
 LOW_BITS = 0x5555555555555555
 
@@ -137,12 +145,18 @@ def finer_places(large: DataFrame, signed: DataFrame, width: int) -> DataFrame:
     return at.select(F.xxhash64(F.lit(width), "band", *keys).alias("key"), "doc_id", "band")
 
 
-def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` that share a bucket and look similar enough by their bits."""
+def candidate_pairs(signed: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a`` < ``b`` that share a bucket and look similar, and the places in large buckets."""
     pairs, large = bucket_pairs(signed.select("doc_id", F.posexplode("bands").alias("band", "key")))
+    rest = large
     for width in (2, 4, 8):
-        deep, large = bucket_pairs(finer_places(large, signed, width))
+        deep, rest = bucket_pairs(finer_places(rest, signed, width))
         pairs = pairs.unionByName(deep)
+    return similar_pairs(pairs, signed, percent), large
+
+
+def similar_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs``, smaller id first, that are similar enough by their sizes and bits."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     side = lambda x: signed.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
     near = similarity("bits_a", "bits_b") >= percent / 100 - SLACK
@@ -171,14 +185,21 @@ def possibly_in(ids: DataFrame):
     return present(bit)
 
 
-def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets share at least ``percent`` of their union."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``doc_id`` and the full shingle set (``items``) of the documents in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(t, size).tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "items"])
 
+    near = docs.where(possibly_in(ids))
+    return stored(near.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items binary"), "shingle-sets")
+
+
+def confirmed(full: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets in ``full`` share at least ``percent`` of their union."""
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -188,13 +209,101 @@ def confirmed(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    near = docs.where(possibly_in(involved))
-    full = stored(near.join(involved, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items binary"), "shingle-sets")
     side = lambda x, name: full.select(F.col("doc_id").alias(x), F.col("items").alias(name))
     return pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").mapInArrow(check, "a long, b long")
 
 
+def slots(items: np.ndarray) -> np.ndarray:
+    return (items >> U64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def slot_counts(full: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall in each slot: never less than how many sets hold one of them."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << SLOT_BITS, np.int64)
+        for batch in batches:
+            for items in batch.column("items"):
+                # one set can have several shingles in a slot
+                np.add.at(total, slots(np.frombuffer(items.as_py(), U64)), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["slot", "n"])
+
+    found = full.mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SLOT_BITS, np.int64)
+    counts[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
+    return counts
+
+
+def rare_shingles(full: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, one of which any similar set shares.
+
+    All sets are ordered alike, rarest first. Of two similar sets, the first shingle in common lies
+    among the first ``n - ceil(percent * n) + 1`` of either one; ``place`` is its place there.
+    Shingles that no other set holds are left out.
+    """
+    counts = slot_counts(full)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, items in zip(batch.column("doc_id").to_pylist(), batch.column("items")):
+                items = np.frombuffer(items.as_py(), U64)
+                n, common = len(items), counts[slots(items)]
+                first = np.lexsort((items, common))[: n - -(-n * percent // 100) + 1]
+                place = np.flatnonzero(common[first] > 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(items[first[place]].view(np.int64)), pa.array(np.full(len(place), doc_id, np.int64)),
+                        pa.array(place), pa.array(np.full(len(place), n, np.int64)),
+                    ],
+                    names=["key", "doc_id", "place", "n"],
+                )
+
+    return full.mapInArrow(pick, "key long, doc_id long, place long, n long")
+
+
+def pairs_between(rare: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different groups that share a rare shingle and may be similar by its places.
+
+    For each shingle the largest group is compared with the others only, never with itself. The
+    others are repeated for every block of documents, so a common shingle is spread over many tasks.
+    """
+    held = stored(rare.join(groups, "doc_id"), "rare-shingles")
+    sizes = held.groupBy("key", "group").agg(F.count("*").alias("size")).groupBy("key").agg(
+        F.max_by("group", F.struct("size", "group")).alias("main"), F.sum("size").alias("size"), F.count("*").alias("parts")
+    )
+    mixed = held.join(sizes.where("parts > 1").drop("parts"), "key").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    # what the shorter of two similar sets has from this place on must reach the least overlap
+    early = F.expr(f"(n - place) * (100 + {percent}) >= 2 * {percent} * n")
+    others, everyone = mixed.where("group <> main"), mixed.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+    def meet(left: DataFrame, right: DataFrame) -> DataFrame:
+        left = left.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+        x = left.select("key", "block", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "group", "place", "n")))
+        y = right.select("key", "block", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "group", "place", "n")))
+        fits = F.expr(
+            f"least(n_a - place_a, n_b - place_b) * (100 + {percent}) >= {percent} * (n_a + n_b)"
+            f" AND least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}"
+        )
+        on = (x["key"] == y["key"]) & (x["block"] == y["block"]) & (F.col("group_a") != F.col("group_b")) & fits
+        return x.join(y, on).select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+
+    return meet(others.where(early), everyone).unionByName(meet(others, everyone.where(early & (F.col("group") == F.col("main")))))
+
+
+def remaining_links(docs: DataFrame, signed: DataFrame, large: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """The links between different ``groups`` in large buckets; None if each bucket is one group."""
+    placed = large.select("key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = placed.select("key", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = stored(placed.join(mixed, "key", "left_semi").select("doc_id", "group").distinct(), "open-documents")
+    if members.isEmpty():
+        return None
+    full = shingle_sets(docs, members.select("doc_id"), size)
+    pairs = pairs_between(rare_shingles(full, percent), members, percent)
+    return confirmed(full, stored(similar_pairs(pairs, signed, percent), "candidate-pairs"), percent)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group ``docs`` (``doc_id``, ``text``) by near-equal texts; one row per input row.
 
@@ -209,9 +318,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     placed = stored(signed.select("doc_id", "n_shingles", "set_hash").join(equal, "set_hash", "left"), "minhash-classes")
     first = placed.where("doc_id = same_as").select("doc_id").distinct()
     distinct_sets = stored(signed.join(first, "doc_id", "left_semi").where("n_shingles > 0"), "distinct-sets")
-    pairs = stored(candidate_pairs(distinct_sets, percent), "candidate-pairs")
-    links = confirmed(docs, pairs, size, percent)
-    groups = connected_components(links)
+    pairs, large = candidate_pairs(distinct_sets, percent)
+    pairs = stored(pairs, "candidate-pairs")
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    groups = connected_components(confirmed(shingle_sets(docs, involved, size), pairs, percent))
+    more = remaining_links(docs, distinct_sets, large, groups, size, percent)
+    if more is not None:
+        groups = connected_components(groups.toDF("a", "b").unionByName(more))
     # copies of a set follow the document that stands for it
     found = placed.withColumn("node", F.coalesce("same_as", "doc_id")).join(groups, "node", "left")
     component = F.coalesce("component", "node")
