@@ -174,6 +174,19 @@ def test_shards_are_even_and_hold_equal_texts_together(spark):
     assert sum(len({shard[3 * g + k] for k in range(3)}) == 1 for g in range(300)) > 270
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    # one group larger than a shard, one that nearly fills one, many small ones, and unlinked texts
+    names = ["huge"] * 7000 + ["big"] * 2900 + [f"small {i // 4}" for i in range(5000)] + [f"alone {i}" for i in range(6100)]
+    random.Random(2).shuffle(names)
+    found = shard_documents(spark.createDataFrame(list(enumerate(names)), "doc_id long, text string"), shards=7).collect()
+    places, slots = {}, {}
+    for r in found:
+        places.setdefault(names[r.doc_id], set()).add(r.shard)
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert len(places.pop("huge")) == 3 and all(len(x) == 1 for x in places.values())
+    assert all(sorted(slots[s]) == list(range(3000)) for s in range(7))
+
+
 def test_fingerprints_follow_edits(docs, texts):
     rows = {r.doc_id: r for r in edited_fingerprints(docs, lexicon(docs, (0.0, 1.0))).collect()}
     assert set(rows) == set(texts) and rows[1].fingerprint == rows[14].fingerprint

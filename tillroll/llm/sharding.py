@@ -1,71 +1,67 @@
-"""Sharding by balanced label propagation: linked documents share a shard, sizes stay even.
+"""Sharding by groups: documents of equal text share a shard, and the shards are even.
 
-Documents of equal text are linked. They start in hashed shards. In each round every linked
-document wants to move to the shard that holds most of its neighbours, among those with room, and moves as far as the
-capacity of that shard allows. A last pass along the shards evens out what is left, so that no
-two shards differ by more than one document.
+Shards differ by one document at most. Large groups are placed first, largest first, each in the
+fullest shard that still has room for all of it. Small groups are dealt in a row to the room that is
+left, and cut between groups. Documents without a copy come last and fill every shard up.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import ranked, read_documents, stored
 
+#: Groups above this part of a shard are placed one by one; there are at most ``PART`` of them a shard.
+PART = 100
+
+
+def place(n: int, room: np.ndarray) -> list[tuple[int, int]]:
+    """Shards and counts for a group of ``n``, taken off ``room``; one shard if any has room for all."""
+    parts = []
+    while n:
+        fitting = np.flatnonzero(room >= n)
+        shard = int(fitting[room[fitting].argmin()] if len(fitting) else room.argmax())
+        count = min(n, int(room[shard]))
+        room[shard] -= count
+        n -= count
+        parts.append((shard, count))
+    return parts
 
-def accepted_shares(load: np.ndarray, demand: np.ndarray, capacity: float) -> np.ndarray:
-    """For each shard the share of wanted moves into it that keeps every load within capacity.
 
-    ``demand[i, j]`` counts the documents that want to go from shard i to shard j.
+def cut_between_groups(rows: DataFrame, start: int, end: int, room: np.ndarray) -> list[tuple[int, int]]:
+    """Deal the positions from ``start`` to ``end`` to all shards by their room, which shrinks.
+
+    A cut that falls into a group moves to the group's end or start, if the room allows it.
     """
-    share = np.ones(len(load))
-    for _ in range(100):
-        moving = demand * share
-        room = np.maximum(0, capacity - load + moving.sum(1))
-        wanted = demand.sum(0)
-        share = np.minimum(share, np.where(wanted > 0, room / np.maximum(wanted, 1), 1))
-    return share
-
-
-def propagate(docs: DataFrame, shards: int, rounds: int, slack: float) -> DataFrame:
-    """Add ``shard`` to ``docs`` (``row``, ``link``) so that rows of one ``link`` gather."""
-    placed = docs.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
-    groups = docs.groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
-    linked = stored(placed.join(groups, "link", "left_semi"), "linked-documents")
-    others = {r["shard"]: r["count"] for r in placed.join(groups, "link", "left_anti").groupBy("shard").count().collect()}
-    for turn in range(rounds):
-        here = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        load = np.array([others.get(s, 0) + here.get(s, 0) for s in range(shards)], float)
-        capacity = load.sum() / shards * (1 + slack)
-        near = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        room = F.col("shard").isin([s for s in range(shards) if load[s] < capacity])
-        order = F.struct(room, "n", F.xxhash64("link", "shard"))
-        best = near.groupBy("link").agg(F.max_by("shard", order).alias("best"), F.sum("n").alias("members"))
-        wishes = linked.join(best, "link")
-        demand = np.zeros((shards, shards))
-        for r in wishes.where("shard <> best").groupBy("shard", "best").count().collect():
-            demand[r["shard"], r["best"]] = r["count"]
-        if not demand.any():
-            break
-        share = accepted_shares(load, demand, capacity)
-        accept = F.element_at(F.array(*(F.lit(float(x)) for x in share)), F.col("best") + 1)
-        # a small group moves as a whole, a large one as far as there is room
-        mover = F.when(F.col("members") > capacity / 20, F.col("row")).otherwise(F.xxhash64("link"))
-        draw = F.pmod(F.xxhash64(mover, F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        moved = F.when(draw < accept, F.col("best")).otherwise(F.col("shard"))
-        linked = stored(wishes.select("row", "link", moved.alias("shard")), "linked-documents")
-    return placed.join(groups, "link", "left_anti").unionByName(linked)
-
-
-def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 6, slack: float = 0.05) -> DataFrame:
+    total = int(room.sum())
+    cuts = [start + (end - start) * int(x) // max(total, 1) for x in accumulate(room)][:-1]
+    links = [r["link"] for r in rows.where(F.col("position").isin(cuts)).select("link").distinct().collect()]
+    spans = rows.where(F.col("link").isin(links)).groupBy("link").agg(F.min("position"), F.max("position") + 1).collect()
+    parts, at, later = [], start, total
+    for shard, cut in enumerate([*cuts, end]):
+        later -= int(room[shard])
+        low, high = max(at, end - later), min(end, at + int(room[shard]))
+        around = next(((last, first) for _, first, last in spans if first < cut < last), (cut,))
+        cut = next((x for x in around if low <= x <= high), min(max(cut, low), high))
+        parts.append((shard, cut - at))
+        room[shard] -= cut - at
+        at = cut
+    return parts
+
+
+def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Deal ``docs`` (``doc_id``, ``text``) to ``shards`` whose row counts differ by one at most.
 
     Returns ``doc_id``, ``size`` (bytes of the text plus 16), ``text_crc32``, ``shard`` and
     ``slot``, the gapless place in the shard. Null text counts as empty for the checksum and
     size; rows without a ``doc_id`` and repeated rows are dealt like all others. A group of equal
-    texts that is larger than a shard fills neighbouring shards.
+    texts that is larger than a shard fills whole shards and a part of one more. Other groups are
+    split only where the documents without a copy are too few to even out the shards.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     facts = stored(
@@ -75,14 +71,38 @@ def shard_documents(docs: DataFrame, shards: int = 40, rounds: int = 6, slack: f
         ),
         "document-facts",
     )
-    labels = propagate(facts.select("row", "link"), shards, rounds, slack)
-    placed = ranked(labels, "shard", "link", "row")
     total = facts.count()
-    position = F.col("position")
-    shard = F.expr(f"((position + 1) * {shards} - 1) div {max(total, 1)}")
-    dealt = placed.select("row", shard.cast("int").alias("shard"), position)
-    slot = position - F.expr(f"shard * {total}L div {shards}")
-    return facts.join(dealt, "row").select("doc_id", "size", "text_crc32", "shard", slot.cast("long").alias("slot"))
+    room = np.diff(np.arange(shards + 1) * total // shards)
+    groups = stored(facts.groupBy("link").agg(F.count("*").alias("n")).where("n > 1"), "text-groups")
+    is_large = F.col("n") > max(1, total // (shards * PART))
+    large = dict(map(tuple, groups.where(is_large).collect()))
+    # large groups are found by a broadcast, so that none of them meets in one task
+    marked = facts.join(F.broadcast(groups.where(is_large).select("link", F.lit(0).alias("large"))), "link", "left")
+    small = groups.where(~is_large).select("link", F.lit(1).alias("small"))
+    others = marked.where("large IS NULL").join(small, "link", "left").withColumn("kind", F.coalesce("small", F.lit(2))).drop("small")
+    rows = ranked(marked.where("large = 0").withColumn("kind", F.lit(0)).unionByName(others), "kind", "link", "row")
+
+    placed = {link: place(n, room) for link, n in sorted(large.items(), key=lambda x: (-x[1], x[0]))}
+    parts = [part for link in sorted(placed) for part in placed[link]]
+    start, paired = sum(large.values()), rows.where("kind = 1")
+    end = start + paired.count()
+    if end > start:
+        parts += cut_between_groups(paired, start, end, room)
+    parts += enumerate(room.tolist())
+    # part i holds the positions from starts[i] on; its first slot follows the shard's earlier parts
+    shard_of, counts = np.array(parts, np.int64).T
+    starts, used, first_slot = np.cumsum(counts) - counts, [0] * shards, []
+    for shard, count in parts:
+        first_slot.append(used[shard])
+        used[shard] += count
+    first_slot = np.array(first_slot, np.int64)
+
+    @F.pandas_udf("shard int, slot long")
+    def dealt(position: pd.Series) -> pd.DataFrame:
+        part = np.searchsorted(starts, position, side="right") - 1
+        return pd.DataFrame({"shard": shard_of[part].astype(np.int32), "slot": first_slot[part] + position - starts[part]})
+
+    return rows.withColumn("to", dealt("position")).select("doc_id", "size", "text_crc32", "to.shard", "to.slot")
 
 
 def shard_report(spark: SparkSession, source_dir: str) -> DataFrame:
