@@ -15,7 +15,7 @@ import corpus_pipeline
 from tillroll.llm import near_dedup
 from tillroll.llm.components import connected_components
 from tillroll.llm.exact_dedup import exact_duplicates
-from tillroll.llm.fingerprints import edited_fingerprints, lexicon
+from tillroll.llm.fingerprints import edited_fingerprints, fingerprint, lexicon, likeness, terms
 from tillroll.llm.line_dedup import remove_repeated_passages
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.packing import hilbert_key, pack_documents
@@ -193,6 +193,23 @@ def test_fingerprints_follow_edits(docs, texts):
     assert rows[14].near_next == 1.0 and rows[14].near_edited > rows[5].near_next
 
 
+def test_copies_do_not_empty_the_lexicon(spark):
+    rnd = random.Random(8)
+    texts = [" ".join(f"t{rnd.randrange(3000)}" for _ in range(60)) for _ in range(200)]
+    rows = [*enumerate(texts), *((i, texts[0]) for i in range(200, 300))]
+    copied = spark.createDataFrame(rows, "doc_id long, text string")
+    single = spark.createDataFrame(rows[:200], "doc_id long, text string")
+    known = lexicon(copied)
+    assert len(known) and known.tolist() == lexicon(single).tolist()
+    assert np.isin(terms(texts[0]), known).any()
+
+
+def test_text_without_lexicon_terms_has_a_fingerprint():
+    own, edited = "one two three four five six seven eight", "one two three four five six new words"
+    known = terms("other terms")
+    assert 0 < likeness(fingerprint(own, known), fingerprint(edited, known)) < 1
+
+
 def test_toxic_words_are_learned(spark):
     rnd = random.Random(3)
     plain = ["sun", "tree", "walk", "river", "stone", "cloud", "bread", "house"]

@@ -1,7 +1,7 @@
 """Document fingerprints by I-Match over several randomised lexicons.
 
 The lexicon holds the terms whose document frequency lies in a band: neither in most texts nor
-in hardly any. A text's distinct lexicon terms are sorted and hashed once for each of many random
+in hardly any. Copies of a text count once. A text's distinct lexicon terms are sorted and hashed once for each of many random
 sub-lexicons. A small edit changes the hashes of the sub-lexicons that hold an edited term and
 leaves the others as they are. Sub-lexicons come in densities from all terms down to one in
 2,048, so that for a text of any length some hold just one or two of its terms; the share of
@@ -20,13 +20,14 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import U64, mix, read_documents, texts_of
+from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of
+from tillroll.llm.near_dedup import possibly_in
 from tillroll.llm.toxicity import PlainWords
 
 #: Random sub-lexicons of each density, and densities (each half the one before).
 FAMILIES, DENSITIES = 16, 12
 SEEDS = mix(np.arange(1, FAMILIES + 1, dtype=U64))[:, None]
-#: Share of all documents that must hold a lexicon term, at least and at most.
+#: Share of all distinct texts that must hold a lexicon term, at least and at most.
 BAND = (0.0005, 0.05)
 
 WORDS = PlainWords()
@@ -37,11 +38,24 @@ def terms(text: str) -> np.ndarray:
     return np.unique(WORDS.of(text.split()))
 
 
+def distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` of ``docs`` once, and their number; null counts as empty.
+
+    Only texts whose checksum occurs again are shuffled.
+    """
+    text = F.coalesce("text", F.lit(""))
+    named = docs.select(F.md5(text.cast("binary")).alias("doc_id"), text.alias("text"))
+    sizes = stored(named.groupBy("doc_id").agg(F.count("*").alias("n")), "text-copies")
+    repeated = possibly_in(sizes.where("n > 1").select("doc_id"))
+    once = named.where(~repeated).select("text")
+    return once.unionByName(named.where(repeated).groupBy("doc_id").agg(F.first("text").alias("text")).select("text")), sizes.count()
+
+
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
-    """Sorted hashes of the terms whose document frequency lies in ``band``.
+    """Sorted hashes of the terms whose frequency among distinct texts lies in ``band``.
 
-    At most (mean distinct terms per document) / ``band[0]`` terms can be that frequent, however
-    many documents there are, so the lexicon is safe to send to every task.
+    At most (mean distinct terms per text) / ``band[0]`` terms can be that frequent, however
+    many texts there are, so the lexicon is safe to send to every task.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,18 +64,22 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
             keys, n = np.unique(np.concatenate(found) if found else np.zeros(0, U64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["term", "n"])
 
-    total = docs.count()
+    texts, total = distinct_texts(docs)
     in_band = F.col("n").between(max(2, band[0] * total), max(2, band[1] * total))
-    counted = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     return np.sort(counted.where(in_band).select("term").toPandas()["term"].to_numpy(np.int64).view(U64))
 
 
 def fingerprint(text: str, known: np.ndarray) -> np.ndarray:
-    """8 bytes for the text's distinct terms, then one byte per sub-lexicon; 0 if it has no term."""
+    """8 bytes for the text's distinct terms, then one byte per sub-lexicon; 0 if it has no term.
+
+    A text without any lexicon term is hashed from all its terms.
+    """
     own = terms(text)
     whole = np.frombuffer(xxhash.xxh3_64_digest(own.tobytes()), np.uint8)
     at = np.searchsorted(known, own)
-    own = own[known[np.minimum(at, len(known) - 1)] == own] if len(known) else own[:0]
+    listed = own[known[np.minimum(at, len(known) - 1)] == own] if len(known) else own[:0]
+    own = listed if len(listed) else own
     drawn = mix(own + SEEDS)
     level = 64 - np.frexp(drawn.astype(np.float64))[1]
     drawn = mix(drawn)
