@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll import schema
@@ -120,3 +121,19 @@ def test_a_wide_order_is_counted_once_per_pair_and_in_many_groups(spark):
     assert pairs.count() == 700 * 699 // 2
     assert [tuple(r) for r in pairs.where("pair_orders <> 1").collect()] == [("c0000", "c0001", 2)]
     assert _pair_blocks(items).where("invoice_no = 'wide'").select("low", "high").distinct().count() == 6
+
+
+def test_rules_match_brute_force(spark, tiny):
+    m = model_from_source(spark, tiny)
+    held = {}
+    for r in baskets.baskets(m).collect():
+        held.setdefault(r.invoice_no, set()).add(r.stock_code)
+    count = lambda codes: sum(set(codes) <= b for b in held.values())
+    rules = baskets.basket_rules(m, min_support=0.0, min_orders=25).collect()
+    pairs = {frozenset(p) for b in held.values() for p in itertools.combinations(b, 2)}
+    assert {frozenset((*r.antecedent, r.consequent)) for r in rules if len(r.antecedent) == 1} == {p for p in pairs if count(p) >= 25}
+    for r in rules[:300]:
+        orders = count([*r.antecedent, r.consequent])
+        confidence = orders / count(r.antecedent)
+        assert r.orders == orders and r.antecedent == sorted(r.antecedent)
+        assert r.confidence == pytest.approx(confidence) and r.lift == pytest.approx(confidence * len(held) / count([r.consequent]))

@@ -103,6 +103,12 @@ def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(model_from_source(spark, source_dir))
 
 
+def monthly_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.closing import monthly_close_restatement as report
+
+    return report(typed_lines(spark, source_dir))
+
+
 def cancellation_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.trend import cancellation_monthly_trend as report
 
@@ -195,6 +201,12 @@ def same_day_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(model_from_source(spark, source_dir))
 
 
+def product_return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.returns import product_return_reasons as report
+
+    return report(model_from_source(spark, source_dir))
+
+
 def top_products_without_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.reversals import top_products_without_reversals as report
 
@@ -255,6 +267,18 @@ def customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(model_from_source(spark, source_dir))
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected orders and spend per customer; the method's backtest is stored beside the model builds."""
+    from tillroll.plans.lifetime import customer_lifetime_value as report
+    from tillroll.plans.lifetime import lifetime_value_backtest
+    from tillroll.session import storage_dir
+    from tillroll.sources.store import write_tables
+
+    m = model_from_source(spark, source_dir)
+    write_tables({"backtest": lifetime_value_backtest(m)}, storage_dir(spark, "lifetime_value", fresh=False))
+    return report(m)
+
+
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.customers import customer_segments as report
 
@@ -494,6 +518,12 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(model_from_source(spark, source_dir))
 
 
+def basket_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.baskets import basket_rules as report
+
+    return report(model_from_source(spark, source_dir))
+
+
 def stratified_invoice_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """All raw lines of 20 seeded-random invoices per month, for manual review."""
     from tillroll.plans.sampling import stratified_invoice_sample as report

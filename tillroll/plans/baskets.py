@@ -95,8 +95,8 @@ def support_threshold(min_support: float, n_baskets: int) -> int:
     return max(1, math.ceil(Decimal(str(min_support)) * n_baskets))
 
 
-def frequent_itemsets(m: Model, min_support: float = 0.01) -> DataFrame:
-    """Every code set contained in at least ``min_support`` of completed baskets, with its count.
+def _mined_itemsets(m: Model, min_support: float, min_orders: int) -> tuple[DataFrame, int]:
+    """``items`` and ``freq`` of every code set in enough baskets, and the number of baskets.
 
     Counting runs on Spark's parallel FP-growth: baskets are sharded by item group, each
     shard grows its own conditional FP-tree, so no basket list, candidate list or tree ever
@@ -106,9 +106,9 @@ def frequent_itemsets(m: Model, min_support: float = 0.01) -> DataFrame:
     items = baskets(m)
     per_basket = checkpoint(items.groupBy("invoice_no").agg(F.collect_list("stock_code").alias("items")))
     n_baskets = per_basket.count()
-    if n_baskets == 0:
-        return per_basket.select("items", F.lit(None).cast("bigint").alias("freq"))
-    threshold = support_threshold(min_support, n_baskets)
+    threshold = max(support_threshold(min_support, n_baskets), min_orders)
+    if threshold > n_baskets:
+        return per_basket.select("items", F.lit(None).cast("bigint").alias("freq")).limit(0), n_baskets
     shards = max(per_basket.sparkSession.sparkContext.defaultParallelism,
                  int(per_basket.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     model = FPGrowth(
@@ -117,7 +117,33 @@ def frequent_itemsets(m: Model, min_support: float = 0.01) -> DataFrame:
         minConfidence=1.0,
         numPartitions=shards,
     ).fit(per_basket)
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint")), n_baskets
+
+
+def frequent_itemsets(m: Model, min_support: float = 0.01) -> DataFrame:
+    """Every code set contained in at least ``min_support`` of completed baskets, with its count."""
+    return _mined_itemsets(m, min_support, 1)[0]
+
+
+def basket_rules(m: Model, min_support: float = 0.01, min_orders: int = 20) -> DataFrame:
+    """What else to offer: each code of each frequent set as the ``consequent`` of the others.
+
+    A set counts when it lies in ``min_support`` of the completed baskets and in ``min_orders`` of
+    them. ``confidence`` is the share of baskets with the ``antecedent`` that also hold the
+    consequent, ``lift`` that share relative to all baskets. All parts of a frequent set are frequent,
+    so both counts are found among the sets themselves, by joins on the set.
+    """
+    mined, n_baskets = _mined_itemsets(m, min_support, min_orders)
+    sets = checkpoint(mined)
+    rules = sets.filter(F.size("items") > 1).select("items", F.col("freq").alias("orders"), F.explode("items").alias("consequent"))
+    rules = rules.withColumn("antecedent", F.array_remove("items", F.col("consequent")))
+    counts = sets.select(F.col("items").alias("antecedent"), F.col("freq").alias("with_antecedent"))
+    single = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("with_consequent"))
+    confidence = F.col("orders") / F.col("with_antecedent")
+    return rules.join(counts, "antecedent").join(single, "consequent").select(
+        "antecedent", "consequent", "orders", confidence.alias("confidence"),
+        (confidence * n_baskets / F.col("with_consequent")).alias("lift"),
+    )
 
 
 # ---- reference SQL (DuckDB) used by the tests ---------------------------------------------
