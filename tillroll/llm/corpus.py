@@ -37,12 +37,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, computed once per process while the word stays cached."""
+class WordCache(dict):
+    """What an operator has found out about words, kept between the tasks of a Python process."""
 
-    def __init__(self, limit: int = 300_000):
+    everywhere: list[WordCache] = []
+
+    def __init__(self, limit: int):
         super().__init__()
         self.limit = limit
+        self.everywhere.append(self)
+
+    def forget(self) -> None:
+        self.clear()
+
+
+def use_only(*caches: WordCache) -> None:
+    """Empty all other caches of this process, so that those of operators that run in turn don't add up."""
+    for cache in WordCache.everywhere:
+        if not any(cache is c for c in caches):
+            cache.forget()
+
+
+class WordHashes(WordCache):
+    """64-bit hash of each word, computed once per process while the word stays cached."""
+
+    def __init__(self, limit: int = 300_000):
+        super().__init__(limit)
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.limit:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of
+from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of, use_only
 from tillroll.llm.near_dedup import possibly_in
 from tillroll.llm.toxicity import PlainWords
 
@@ -141,6 +141,7 @@ def edited_fingerprints(docs: DataFrame, known: np.ndarray) -> DataFrame:
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only(WORDS)
         before = None
         for batch in batches:
             out = []

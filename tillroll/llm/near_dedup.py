@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.corpus import FIRST, SECOND, U64, WORDS, lower_words, mix, read_documents, stored, texts_of
+from tillroll.llm.corpus import FIRST, SECOND, U64, WORDS, lower_words, mix, read_documents, stored, texts_of, use_only
 
 BANDS, ROWS = 32, 4
 #: Odd multipliers, one hash function for each minimum.
@@ -69,6 +69,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     """Per document: set size, 128-bit hash of the set, band keys, and the packed low bits."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only(WORDS)
         weights = U64(1) << (np.arange(32, dtype=U64) * U64(2))
         for batch in batches:
             sets = [shingles(t, size) for t in texts_of(batch)]

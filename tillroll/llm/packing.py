@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of
-from tillroll.llm.tokens import BYTE_BPE, piece_encoder, tokenizer_path
+from tillroll.llm.tokens import BYTE_BPE, SLICE, piece_encoder, tokenizer_path
 
 DIMENSIONS = 3
 BITS = 16
@@ -67,8 +67,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         table = directions(encoder.tokenizer.get_vocab_size())
         end = np.array([end_id], encoder.dtype).tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, SLICE):
+                part = batch.slice(at, SLICE)
                 tokens = [x + end for x in encoder.encode(texts_of(part))]
                 points = [table[np.frombuffer(x, encoder.dtype)].mean(0) for x in tokens]
                 columns = [pa.array(x) for x in np.array(points).T]

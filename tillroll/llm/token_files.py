@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import lookup, read_documents, texts_of
-from tillroll.llm.tokens import BYTE_BPE, piece_encoder, tokenizer_path
+from tillroll.llm.tokens import BYTE_BPE, SLICE, piece_encoder, tokenizer_path
 from tillroll.session import storage_dir
 
 #: Bytes per token for each of the four 2-bit codes in every possible control byte.
@@ -86,8 +86,8 @@ def write_token_files(
 
         for batch in batches:
             texts, ids = texts_of(batch), batch.column("doc_id").to_pylist()
-            for at in range(0, len(texts), 256):
-                for doc_id, tokens in zip(ids[at : at + 256], encoder.encode(texts[at : at + 256])):
+            for at in range(0, len(texts), SLICE):
+                for doc_id, tokens in zip(ids[at : at + SLICE], encoder.encode(texts[at : at + SLICE])):
                     doc_ids.append(doc_id)
                     pieces.append(tokens + end)
                     held += len(pieces[-1]) // encoder.dtype.itemsize

@@ -11,8 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tillroll.llm.corpus import WordCache, use_only
+
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+#: Texts whose distinct pieces are looked up together.
+SLICE = 1024
 
 
 _WORD = r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]{0,3})"
@@ -29,15 +33,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceIds(dict):
+class PieceIds(WordCache):
     """The ids of each piece, found on first use; at most twice ``limit`` pieces stay cached.
 
     When the cache is full it becomes the older half, and pieces still in use move over.
     """
 
     def __init__(self, find, limit: int):
-        super().__init__()
-        self.find, self.limit, self.older = find, limit, {}
+        super().__init__(limit)
+        self.find, self.older = find, {}
+
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.limit:
@@ -59,7 +67,7 @@ class PieceEncoder:
     in a row then go to the library as a whole, since a run of spaces is split by what follows.
     """
 
-    def __init__(self, path: str, spaces: bool, limit: int = 200_000):
+    def __init__(self, path: str, spaces: bool, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -103,9 +111,10 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers of type ``dtype``."""
+        use_only(self.pieces, self.marks)
         out: list[bytes] = []
-        for at in range(0, len(texts), 256):
-            out += self._encode(texts[at : at + 256])
+        for at in range(0, len(texts), SLICE):
+            out += self._encode(texts[at : at + SLICE])
         return out
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -117,7 +126,7 @@ class PieceEncoder:
         # Arrow finds the distinct pieces and strings their ids together; null has no pieces
         split = pc.split_pattern(pa.array(rest, pa.large_string()), " ")
         pieces = split.flatten().dictionary_encode()
-        ids = pa.array(map(self.pieces.__getitem__, pieces.dictionary.to_pylist()), pa.large_binary())
+        ids = pa.array(map(self.pieces.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
         joined = ids.take(pieces.indices)
         _, offsets, data = joined.buffers()
         ends = np.frombuffer(offsets, np.int64)[: len(joined) + 1][split.offsets.to_numpy()]

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import FIRST, SECOND, U64, WordHashes, mix, read_documents, texts_of
+from tillroll.llm.corpus import FIRST, SECOND, U64, WordHashes, mix, read_documents, texts_of, use_only
 
 #: Size of the hashed feature space, as a power of two.
 FEATURE_BITS = 20
@@ -72,6 +72,7 @@ def train(examples: DataFrame, passes: int = 3) -> tuple[np.ndarray, np.ndarray]
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only(WORDS)
         for batch in batches:
             found = [np.unique(features(t)).astype("<u4").tobytes() for t in texts_of(batch)]
             keys = [xxhash.xxh3_64_intdigest(x) >> 1 for x in found]
@@ -99,6 +100,7 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Add ``score``, the chance that the text is toxic; null and empty text gets the base rate."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only(WORDS)
         weights = np.zeros((1 << FEATURE_BITS) + 1)
         weights[model[0]] = model[1]
         for batch in batches:
