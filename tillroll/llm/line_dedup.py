@@ -1,9 +1,13 @@
-"""Repeated passages: winnowing over line hashes, then exact extension of the matches.
+"""Repeated passages: winnowing over line hashes, then all passages around the lines that occur again.
 
 Passages are pasted into the middle of lines as often as between them, so a line here is any
 run of ``LINE`` words, one starting at each word. Of the hashes of every ``WINDOW`` lines in a
-row, winnowing keeps the smallest. Two documents that share ``LINE + WINDOW - 1`` words in a row
-therefore share a fingerprint for certain, at a small share of the cost of all hashes.
+row, winnowing keeps the smallest. Two places that share ``LINE + WINDOW - 1`` words in a row
+therefore share a chosen line for certain, at a small share of the cost of all hashes.
+
+Around each chosen line that occurs again, the match is extended both ways: every passage of the
+wanted length that holds the line is looked up, each with the first document that has it. A passage is
+thus found behind shorter quotes of it too, and a longer match is simply several of these in a row.
 """
 
 from __future__ import annotations
@@ -12,17 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import xxhash
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import FIRST, U64, WORDS, lower_words, mix, read_documents, stored, texts_of
+from tillroll.llm.corpus import FIRST, SECOND, U64, mix, read_documents, stored, use_only
+from tillroll.llm.near_dedup import possibly_in
+from tillroll.llm.words import slices, split_words
 
 LINE, WINDOW = 24, 24
-#: Words on each side of a match that are carried along to extend it.
-REACH = 48
-
+SPACES = b" \t\n\v\f\r"
 #: Marks the bytes that separate words.
-SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+SPACE = np.isin(np.arange(256), list(SPACES))
 
 
 def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
@@ -35,167 +40,174 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(values[:-rest], values[rest:]) if rest else values
 
 
-def fingerprints(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and first words' positions of the selected lines.
-
-    In text that repeats itself, a hash is kept once in every ``LINE`` words.
+def named_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit name for every word of ``texts`` (A-Z as lower case), and where each text begins."""
+    found = split_words(texts, SPACES, lower=True)
+    coded = found.words.dictionary_encode()
+    distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    names = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), U64, len(distinct))
+    return names[coded.indices.to_numpy()], found.bounds
+
+
+def run_names(words: np.ndarray, size: int) -> np.ndarray:
+    """A name for the ``size`` words from each word on, put together from runs of powers of two."""
+    total, covered, power, width = None, 0, words, 1
+    places = len(words) - size + 1
+    while places > 0:
+        if size & width:
+            part = power[covered : covered + places]
+            total = part if total is None else mix(total * FIRST + part)
+            covered += width
+        if 2 * width > size:
+            return mix(total + U64(size))
+        power = mix(power[:-width] * FIRST + power[width:] * SECOND)
+        width *= 2
+    return np.zeros(0, U64)
+
+
+def inside(places: int, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Whether the ``size`` words from each place on lie in one text."""
+    fits = np.ones(places + size, bool)
+    for end in bounds[1:]:
+        fits[max(0, end - size + 1) : end] = False
+    return fits[:places]
+
+
+def chosen_lines(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and names of the lines that winnowing keeps."""
+    names = run_names(words, LINE)
+    if len(names) < WINDOW:
+        return np.zeros(0, np.int64), names[:0]
+    lowest = np.pad(sliding(names, WINDOW, np.minimum), WINDOW - 1)
+    kept = (sliding(lowest, WINDOW, np.maximum) == names) & inside(len(names), bounds, LINE)
+    at = np.flatnonzero(kept)
+    return at, names[at]
+
+
+def selected_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``same``, ``hash`` and ``places`` of every chosen line.
+
+    A line is listed once for a text, with 2 for ``places`` if it occurs there again farther on.
     """
-    n = len(words) - LINE + 1
-    if n < WINDOW:
-        return np.zeros(0, U64), np.zeros(0, np.int64)
-    total = np.zeros(n, U64)
-    for i in range(LINE):
-        total = total * FIRST + words[i : n + i]
-    total = mix(total)
-    lowest = np.pad(sliding(total, WINDOW, np.minimum), WINDOW - 1)
-    chosen = np.flatnonzero(sliding(lowest, WINDOW, np.maximum) == total)
-    chosen = chosen[np.argsort(total[chosen], kind="stable")]
-    hashes, block = total[chosen], chosen // LINE
-    new = np.append(True, (hashes[1:] != hashes[:-1]) | (block[1:] != block[:-1]))
-    return hashes[new], chosen[new]
-
-
-def selected_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``hash`` and ``pos`` of every fingerprint."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only()
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                found = [fingerprints(WORDS.of(lower_words(t))) for t in texts_of(part)]
-                counts = [len(h) for h, _ in found]
-                owners = np.repeat(np.arange(part.num_rows), counts)
+            for part in slices(batch):
+                words, bounds = named_words(part.column("text"))
+                at, names = chosen_lines(words, bounds)
+                owner = np.searchsorted(bounds, at, side="right") - 1
+                long = np.diff(bounds)[owner] >= min_words
+                at, names, owner = at[long], names[long], owner[long]
+                order = np.lexsort((at, names, owner))
+                at, names, owner = at[order], names[order], owner[order]
+                first = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | (owner[1:] != owner[:-1]))[: len(at)])
+                last = np.append(first[1:], len(at))[: len(first)] - 1
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id").take(pa.array(owners)),
-                        pa.array(np.concatenate([h for h, _ in found]).view(np.int64)),
-                        pa.array(np.concatenate([p for _, p in found]).astype(np.int32)),
+                        *(part.column(c).take(pa.array(owner[first])) for c in ("doc_id", "same")),
+                        pa.array(names[first].view(np.int64)),
+                        pa.array(1 + (at[last] - at[first] >= min_words - LINE).astype(np.int32)),
                     ],
-                    names=["doc_id", "hash", "pos"],
+                    names=["doc_id", "same", "hash", "places"],
                 )
 
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    return known.mapInArrow(select, "doc_id long, hash long, pos int")
+    return docs.select("doc_id", "same", "text").mapInArrow(select, "doc_id long, same long, hash long, places int")
 
 
-def matched_runs(lines: DataFrame) -> DataFrame:
-    """Runs of fingerprints that lie in the same order in an earlier document.
+def passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """``doc_id``, ``same``, ``hash``, ``pos`` and ``again`` of all passages that hold a line of ``lines``.
 
-    Each later place of a hash is matched with its first place in the corpus. Matches with the
-    same distance to the same document form one run while their lines touch or overlap.
+    ``docs`` has the names of these lines for each text. ``again`` marks a passage that the same text
+    holds before, without overlap.
     """
-    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.max("doc_id").alias("latest"))
-    repeated = first.where("latest > first.doc_id").select("hash", F.col("first.doc_id").alias("src"), F.col("first.pos").alias("src_pos"))
-    matches = lines.join(repeated, "hash").where("doc_id <> src").withColumn("shift", F.expr("pos - src_pos"))
-    order = Window.partitionBy("doc_id", "src", "shift").orderBy("pos")
-    gap = F.col("pos") - F.lag("pos", 1, -LINE - 1).over(order)
-    return (
-        matches.withColumn("starts", (gap > LINE).cast("int"))
-        .withColumn("run", F.sum("starts").over(order))
-        .groupBy("doc_id", "src", "shift", "run")
-        .agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
-    )
-
-
-def surroundings(docs: DataFrame, runs: DataFrame) -> DataFrame:
-    """The words' hashes before and after the ends of the runs, in the earlier documents."""
-    schema = "src long, src_pos int, before binary, after binary"
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column("_wanted")
-            for i in np.flatnonzero(wanted.is_valid().to_numpy(zero_copy_only=False)):
-                words = short_hashes(batch.column("text")[i].as_py())
-                places = wanted[i].as_py()
+            for part in slices(batch):
+                words, bounds = named_words(part.column("text"))
+                lines, whole = run_names(words, LINE), run_names(words, min_words)
+                wanted = np.zeros(len(whole) + 1, np.int64)
+                for i, known in enumerate(part.column("lines")):
+                    a, b = bounds[i], bounds[i + 1] - LINE + 1
+                    at = a + np.flatnonzero(np.isin(lines[a:b], known.values.to_numpy().view(U64)))
+                    np.add.at(wanted, np.minimum(np.maximum(at - min_words + LINE, a), len(whole)), 1)
+                    np.add.at(wanted, np.minimum(at + 1, len(whole)), -1)
+                pos = np.flatnonzero((np.cumsum(wanted[:-1]) > 0) & inside(len(whole), bounds, min_words))
+                owner, names = np.searchsorted(bounds, pos, side="right") - 1, whole[pos]
+                order = np.lexsort((pos, names, owner))
+                new = np.append(True, (names[order][1:] != names[order][:-1]) | (owner[order][1:] != owner[order][:-1]))[: len(pos)]
+                first = pos[order][np.maximum.accumulate(np.where(new, np.arange(len(pos)), 0))]
+                again = np.zeros(len(pos), bool)
+                again[order] = pos[order] - first >= min_words
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([batch.column("doc_id")[i].as_py()] * len(places), pa.int64()),
-                        pa.array(places, pa.int32()),
-                        pa.array([words[max(0, p - REACH) : p].tobytes() for p in places], pa.binary()),
-                        pa.array([words[p + LINE : p + LINE + REACH].tobytes() for p in places], pa.binary()),
+                        *(part.column(c).take(pa.array(owner)) for c in ("doc_id", "same")),
+                        pa.array(names.view(np.int64)), pa.array((pos - bounds[owner]).astype(np.int32)), pa.array(again),
                     ],
-                    names=["src", "src_pos", "before", "after"],
+                    names=["doc_id", "same", "hash", "pos", "again"],
                 )
 
-    ends = runs.select(F.col("src").alias("doc_id"), F.explode(F.array(F.expr("first - shift"), F.expr("last - shift"))).alias("at"))
-    wanted = ends.groupBy("doc_id").agg(F.collect_set("at").alias("_wanted"))
-    # a left join, so that both joins with the documents share one shuffle of their texts
-    return docs.join(wanted, "doc_id", "left").mapInArrow(gather, schema)
-
-
-def short_hashes(text: str | None) -> np.ndarray:
-    return WORDS.of(lower_words(text or "")).astype(np.uint32)
-
-
-def agreeing(x: np.ndarray, y: np.ndarray) -> int:
-    """How many leading items two arrays share."""
-    n = min(len(x), len(y))
-    differ = np.flatnonzero(x[:n] != y[:n])
-    return int(differ[0]) if len(differ) else n
-
-
-def without_runs(text: str, runs: list[dict], min_words: int) -> tuple[str, int]:
-    """``text`` without the repeated runs of at least ``min_words``, and the words removed."""
-    words, spans = short_hashes(text), []
-    for run in runs:
-        before, after = (np.frombuffer(run[k], np.uint32) for k in ("before", "after"))
-        start, end = run["first"], run["last"] + LINE
-        start -= agreeing(words[:start][::-1], before[::-1])
-        spans.append((start, end + agreeing(words[end:], after)))
-    merged: list[list[int]] = []
-    for start, end in sorted(x for x in spans if x[1] - x[0] >= min_words):
-        if merged and start <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([start, end])
-    if not merged:
-        return text, 0
+    return docs.mapInArrow(find, "doc_id long, same long, hash long, pos int, again boolean")
+
+
+def without_passages(text: str, starts: np.ndarray, size: int) -> tuple[str, int]:
+    """``text`` without the ``size`` words from each of ``starts`` on, and the number of words removed."""
     raw = text.encode("utf-8", "surrogatepass")
     space = np.concatenate([[True], SPACE[np.frombuffer(raw, np.uint8)]])
-    starts = np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(raw))
+    begins = np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(raw))
+    starts = np.sort(starts)
+    breaks = np.flatnonzero(np.diff(starts) > size)
+    spans = list(zip(starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)] + size))
     kept, at = [], 0
-    for start, end in merged:
-        kept.append(raw[at : starts[start]])
-        at = starts[end]
+    for start, end in spans:
+        kept.append(raw[at : begins[start]])
+        at = begins[end]
     kept.append(raw[at:])
-    return b"".join(kept).decode("utf-8", "surrogatepass"), sum(e - s for s, e in merged)
+    return b"".join(kept).decode("utf-8", "surrogatepass"), int(sum(e - s for s, e in spans))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Delete from each document the passages that an earlier document holds already.
-
-    ``docs`` needs ``doc_id`` and ``text``; all its columns return, with ``removed_words`` added.
-    A passage is a run of at least ``min_words`` equal words (A-Z in either case; at least
-    ``LINE + WINDOW - 1``, which is what winnowing guarantees to find). Its first place in
-    ``doc_id`` order stays. The row of a text that is repeated as a whole stays with an empty
-    text. Repeats inside one document stay, as do rows without a ``doc_id`` or text.
+    """Delete from each document the passages that an earlier document, or the document itself, holds before.
+
+    ``docs`` needs ``doc_id`` and ``text``; all its columns return, with ``removed_words`` added (an
+    earlier column of that name is replaced). A passage is a run of ``min_words`` equal words or more
+    (A-Z in either case; at least ``LINE + WINDOW - 1``, which is what winnowing guarantees to find).
+    It stays in the document with the smallest ``doc_id``, at its first place there. Of a text that is
+    repeated as a whole, later rows stay with an empty text. Rows that share a ``doc_id`` are not
+    compared with each other. Rows without a ``doc_id`` or text stay as they are.
     """
     if min_words < LINE + WINDOW - 1:
         raise ValueError(f"min_words must be at least {LINE + WINDOW - 1}")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, runs = batch.column("text").to_pylist(), batch.column("_runs")
+            texts, starts = batch.column("text").to_pylist(), batch.column("_starts")
             removed = np.zeros(len(texts), np.int64)
-            for i in np.flatnonzero(runs.is_valid().to_numpy(zero_copy_only=False)):
-                texts[i], removed[i] = without_runs(texts[i], runs[i].as_py(), min_words)
+            for i in np.flatnonzero(starts.is_valid().to_numpy(zero_copy_only=False)):
+                texts[i], removed[i] = without_passages(texts[i], starts[int(i)].values.to_numpy(), min_words)
             columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_words"])
 
     docs = docs.drop("removed_words").withColumn("doc_id", F.col("doc_id").cast("long"))
     names = docs.columns
-    runs = matched_runs(stored(selected_lines(docs), "fingerprints"))
-    around = surroundings(docs, runs)
-    head = around.select("src", (F.col("src_pos")).alias("head"), "before")
-    tail = around.select("src", (F.col("src_pos")).alias("tail"), "after")
-    extended = (
-        runs.withColumns({"head": F.expr("first - shift"), "tail": F.expr("last - shift")})
-        .join(head, ["src", "head"])
-        .join(tail, ["src", "tail"])
-    )
-    by_doc = extended.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "before", "after")).alias("_runs"))
+    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("same"), "text")
+    lines = stored(selected_lines(known, min_words), "chosen-lines")
+    repeated = lines.groupBy("hash").agg(F.sum("places").alias("n")).where("n > 1").select("hash")
+    open_lines = lines.join(repeated, "hash", "left_semi").groupBy("doc_id", "same").agg(F.collect_set("hash").alias("lines"))
+    open_lines = stored(open_lines, "repeated-lines")
+    near = known.where(possibly_in(open_lines)).join(open_lines, ["doc_id", "same"])
+    found = stored(passages(near, min_words), "passages")
+    first = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("latest")).where("first < latest")
+    later = found.join(first, "hash", "left").where("again OR doc_id > first")
+    later = stored(later.groupBy("doc_id", "same").agg(F.collect_set("pos").alias("_starts")), "later-passages")
+    hit = F.coalesce(possibly_in(later), F.lit(False)) & F.col("doc_id").isNotNull() & F.col("text").isNotNull()
+    touched = docs.where(hit).withColumn("_same", F.xxhash64("text"))
+    later = later.select(F.col("doc_id").alias("_doc"), F.col("same").alias("_text"), "_starts")
+    touched = touched.join(later, (F.col("doc_id") == F.col("_doc")) & (F.col("_same") == F.col("_text")), "left").select(*names, "_starts")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.join(by_doc, "doc_id", "left").mapInArrow(rewrite, f"{fields}, removed_words long")
+    rest = docs.where(~hit).withColumn("removed_words", F.lit(0).cast("long"))
+    return rest.unionByName(touched.mapInArrow(rewrite, f"{fields}, removed_words long"))
 
 
 def passage_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,10 +24,10 @@ class Words:
     first: np.ndarray
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """``batch`` in parts whose ``text`` column holds about ``SLICE_BYTES`` at most."""
+def slices(batch: pa.RecordBatch, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts whose ``text`` column holds about ``most`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // most
     borders = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1), batch.num_rows]
     for start, end in zip(borders, borders[1:]):
         if end > start:
