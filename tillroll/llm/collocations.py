@@ -15,18 +15,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import FIRST, SECOND, U64, WordHashes, mix, read_documents, stored
+from tillroll.llm.corpus import FIRST, SECOND, U64, mix, read_documents, stored, use_only
 from tillroll.llm.words import Words, slices, split_words
 
 SPACES, BREAKS = b" \t", b".,;:!?\n\v\f\r"
 #: Size of the sieve, as a power of two. A fuller one lets more rare phrases through, never fewer frequent ones.
 SIEVE_BITS = 24
 UNKNOWN_LANG = "und"
+#: Text bytes whose phrases are counted at once.
+SLICE_BYTES = 2 << 20
+#: Most phrases that leave a task's Python process at once.
+BATCH_ROWS = 50_000
 
-WORDS = WordHashes()
+
+def word_names(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of ``words``."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.cast(pa.large_binary()).to_pylist()), U64, len(words))
 
 
 def rolling(names: np.ndarray, size: int) -> np.ndarray:
@@ -38,7 +46,12 @@ def rolling(names: np.ndarray, size: int) -> np.ndarray:
 
 
 def slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> U64(64 - SIEVE_BITS)).astype(np.int64)
+    return (hashes >> U64(64 - SIEVE_BITS)).astype(np.uint32)
+
+
+def passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = slot(hashes)
+    return sieve[at >> 3] << (at & 7).astype(np.uint8) & 128 > 0
 
 
 def phrases_in(found: Words, size: int, sieve: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
@@ -54,8 +67,7 @@ def phrases_in(found: Words, size: int, sieve: np.ndarray | None) -> tuple[pa.Ar
     for i in range(1, size):
         fits &= ~found.first[i : places + i]
     if sieve is not None:
-        names = WORDS.of([w.encode() for w in coded.dictionary.to_pylist()])[ids]
-        known = sieve[slot(rolling(names, size - 1))]
+        known = passes(sieve, rolling(word_names(coded.dictionary)[ids], size - 1))
         fits &= known[:-1] & known[1:]
     at = np.flatnonzero(fits)
     # number the distinct phrases word by word, so that two numbers always fit in 64 bits
@@ -72,28 +84,31 @@ def phrase_counts(docs: DataFrame, size: int, sieve: np.ndarray | None = None) -
     """``lang``, ``phrase`` and ``n`` for the phrases of ``size`` words in ``docs`` (``lang``, ``text``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, SLICE_BYTES):
                 langs = part.column("lang")
                 for lang in pc.unique(langs):
                     texts = part.filter(pc.equal(langs, lang)).column("text")
                     phrases, n = phrases_in(split_words(texts, SPACES, BREAKS, lower=True), size, sieve)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang.as_py()] * len(n), pa.string()), phrases, pa.array(n)], names=["lang", "phrase", "n"]
-                    )
+                    for at in range(0, len(n), BATCH_ROWS):
+                        names, counts = phrases.slice(at, BATCH_ROWS), n[at : at + BATCH_ROWS]
+                        yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(counts)), names, pa.array(counts)], names=["lang", "phrase", "n"])
+                # what the slice took is given back before the next one is read
+                pa.default_memory_pool().release_unused()
 
     counted = docs.mapInArrow(count, "lang string, phrase string, n long")
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def sieve_of(phrases: DataFrame) -> np.ndarray:
-    """Marks the slots of all ``phrases``; at most ``2**SIEVE_BITS / 64`` numbers reach the Spark driver."""
+    """A bit map that marks the slots of all ``phrases``; at most ``2**SIEVE_BITS / 64`` numbers reach the Spark driver."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             table = np.zeros(1 << SIEVE_BITS, bool)
-            split = [x.encode().split(b" ") for x in batch.column("phrase").to_pylist()]
-            names = np.array([WORDS.of(x) for x in split], U64)
+            words = pc.split_pattern(batch.column("phrase"), " ")
+            names = word_names(words.flatten()).reshape(batch.num_rows, -1)
             table[slot(rolling(names.T, names.shape[1])).ravel()] = True
             packed = np.packbits(table).view(np.int64)
             used = np.flatnonzero(packed)
@@ -102,7 +117,7 @@ def sieve_of(phrases: DataFrame) -> np.ndarray:
     found = phrases.select("phrase").mapInArrow(place, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
     packed = np.zeros((1 << SIEVE_BITS) // 64, np.int64)
     packed[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return np.unpackbits(packed.view(np.uint8)).astype(bool)
+    return packed.view(np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ therefore share a chosen line for certain, at a small share of the cost of all h
 Around each chosen line that occurs again, the match is extended both ways: every passage of the
 wanted length that holds the line is looked up, each with the first document that has it. A passage is
 thus found behind shorter quotes of it too, and a longer match is simply several of these in a row.
+Copies of whole texts are known by their digests and need no search.
 """
 
 from __future__ import annotations
@@ -151,12 +152,24 @@ def passages(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(find, "doc_id long, same long, hash long, pos int, again boolean")
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``same`` of the texts that a document with a smaller id holds as a whole."""
+    texts = docs.select("doc_id", "same", F.md5(F.col("text").cast("binary")).alias("digest"))
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("latest")).where("first < latest")
+    return texts.join(first, "digest").where("doc_id > first").select("doc_id", "same").distinct()
+
+
 def without_passages(text: str, starts: np.ndarray, size: int) -> tuple[str, int]:
-    """``text`` without the ``size`` words from each of ``starts`` on, and the number of words removed."""
+    """``text`` without the ``size`` words from each of ``starts`` on, and the number of words removed.
+
+    Without any ``starts`` all words go, if there are ``size`` at least.
+    """
     raw = text.encode("utf-8", "surrogatepass")
     space = np.concatenate([[True], SPACE[np.frombuffer(raw, np.uint8)]])
     begins = np.append(np.flatnonzero(space[:-1] & ~space[1:]), len(raw))
-    starts = np.sort(starts)
+    starts = np.sort(starts) if len(starts) else np.arange(len(begins) - size)
+    if not len(starts):
+        return text, 0
     breaks = np.flatnonzero(np.diff(starts) > size)
     spans = list(zip(starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)] + size))
     kept, at = [], 0
@@ -195,12 +208,14 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lines = stored(selected_lines(known, min_words), "chosen-lines")
     repeated = lines.groupBy("hash").agg(F.sum("places").alias("n")).where("n > 1").select("hash")
     open_lines = lines.join(repeated, "hash", "left_semi").groupBy("doc_id", "same").agg(F.collect_set("hash").alias("lines"))
-    open_lines = stored(open_lines, "repeated-lines")
+    copies = stored(later_copies(known), "later-copies")
+    open_lines = stored(open_lines.join(copies, ["doc_id", "same"], "left_anti"), "repeated-lines")
     near = known.where(possibly_in(open_lines)).join(open_lines, ["doc_id", "same"])
     found = stored(passages(near, min_words), "passages")
     first = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("latest")).where("first < latest")
     later = found.join(first, "hash", "left").where("again OR doc_id > first")
-    later = stored(later.groupBy("doc_id", "same").agg(F.collect_set("pos").alias("_starts")), "later-passages")
+    later = later.groupBy("doc_id", "same").agg(F.collect_set("pos").alias("_starts"))
+    later = stored(later.unionByName(copies.withColumn("_starts", F.array().cast("array<int>"))), "later-passages")
     hit = F.coalesce(possibly_in(later), F.lit(False)) & F.col("doc_id").isNotNull() & F.col("text").isNotNull()
     touched = docs.where(hit).withColumn("_same", F.xxhash64("text"))
     later = later.select(F.col("doc_id").alias("_doc"), F.col("same").alias("_text"), "_starts")
