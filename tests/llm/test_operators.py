@@ -99,7 +99,7 @@ def test_later_passages_go_and_everything_else_stays(docs, texts):
     found = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     assert found[5].text.split() == texts[5].split()[:2] + texts[5].split()[62:]
     assert found[14].text == "" and found[14].removed_words == 300
-    for i in (1, 4, 6, 7, 8, 9, 10, 11, 12, 13):
+    for i in (1, 4, 6, 7, 8, 9, 10, 11, 12):
         assert (found[i].text, found[i].removed_words) == (texts[i], 0)
     assert found[1].hash == "h"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def stored(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with new names for all columns but ``doc_id`` and ``text``, which no operator's own names clash with."""
+    return docs.withColumnsRenamed({c: f"given {c}" for c in docs.columns if c not in ("doc_id", "text")})
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers (two rounds of xor-shift and multiply)."""
     for _ in range(2):
@@ -56,6 +62,7 @@ def use_only(*caches: WordCache) -> None:
     for cache in WordCache.everywhere:
         if not any(cache is c for c in caches):
             cache.forget()
+    pa.default_memory_pool().release_unused()
 
 
 class WordHashes(WordCache):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import read_documents, stored
+from tillroll.llm.corpus import read_documents, set_apart, stored
 from tillroll.llm.exact_dedup import ascii_lower
 
 #: What separates words, after lower-casing: ASCII characters other than letters and digits.
@@ -107,6 +107,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
     """
     wanted = stored(item_phrases(benchmark, size), "benchmark-phrases")
     docs = docs.drop("n_words", "hit_words", "hit_items")
+    given = docs.columns
+    docs = set_apart(docs)
     columns = docs.columns
     docs = docs.withColumn("_text", F.xxhash64("text"))
     worded = docs.select("doc_id", "_text", words_of(F.col("text")).alias("words"))
@@ -132,7 +134,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Dat
     )
     counted = docs.withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
     return same_document(counted, hits, "left").select(
-        *columns, "n_words",
+        *(F.col(f"`{c}`").alias(name) for c, name in zip(columns, given)), "n_words",
         F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
         F.coalesce("hit_items", F.array().cast("array<string>")).alias("hit_items"),
     )
@@ -144,10 +146,11 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10,
     The words go together with the punctuation and space behind them; all else stays as it is.
     Columns and rows are those of ``docs``, save for the documents that go with ``whole``.
     """
-    found = benchmark_hits(docs, benchmark, size)
+    found = benchmark_hits(set_apart(docs), benchmark, size)
     clean = F.size("hit_words") == 0
+    names = [c if c in ("doc_id", "text") else f"given {c}" for c in docs.columns]
     if whole:
-        return found.where(clean).select(docs.columns)
+        return found.where(clean).select(names).toDF(*docs.columns)
     head = F.regexp_extract("text", r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
     pieces = F.regexp_extract_all("text", F.lit(f"({WORD_AND_GAP})"))
     stay = F.array_except(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1), "hit_words")
@@ -155,7 +158,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10,
     cut = found.withColumn("_pieces", F.when(~clean, pieces)).withColumn(
         "text", F.when(clean, F.col("text")).otherwise(F.concat(head, F.array_join(rest, "")))
     )
-    return cut.select(docs.columns)
+    return cut.select(names).toDF(*docs.columns)
 
 
 def contamination_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import FIRST, SECOND, U64, mix, read_documents, stored, use_only
+from tillroll.llm.corpus import FIRST, SECOND, U64, mix, read_documents, set_apart, stored, use_only
 from tillroll.llm.near_dedup import possibly_in
 from tillroll.llm.words import slices, split_words
 
@@ -203,6 +203,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(removed)], names=[*names, "removed_words"])
 
     docs = docs.drop("removed_words").withColumn("doc_id", F.col("doc_id").cast("long"))
+    given, docs = docs.columns, set_apart(docs)
     names = docs.columns
     known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("same"), "text")
     lines = stored(selected_lines(known, min_words), "chosen-lines")
@@ -222,7 +223,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     touched = touched.join(later, (F.col("doc_id") == F.col("_doc")) & (F.col("_same") == F.col("_text")), "left").select(*names, "_starts")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     rest = docs.where(~hit).withColumn("removed_words", F.lit(0).cast("long"))
-    return rest.unionByName(touched.mapInArrow(rewrite, f"{fields}, removed_words long"))
+    return rest.unionByName(touched.mapInArrow(rewrite, f"{fields}, removed_words long")).toDF(*given, "removed_words")
 
 
 def passage_report(spark: SparkSession, source_dir: str) -> DataFrame:

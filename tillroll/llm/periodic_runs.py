@@ -52,7 +52,7 @@ class SquareCatchers:
         total = len(self.names[0])
         longest = min(total, self.longest or total)
         level, size = 0, 1
-        while self.periods(size)[0] * self.repeats <= longest:
+        while level == 0 or self.periods(size)[0] * self.repeats <= longest:
             if level == len(self.names):
                 self.names.append(np.zeros(0, U64))
             names = self.names[level]
