@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -62,7 +64,11 @@ def use_only(*caches: WordCache) -> None:
     for cache in WordCache.everywhere:
         if not any(cache is c for c in caches):
             cache.forget()
+    # give back what earlier tasks have freed; the C library keeps it otherwise
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 class WordHashes(WordCache):

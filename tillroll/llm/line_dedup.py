@@ -124,6 +124,7 @@ def passages(docs: DataFrame, min_words: int) -> DataFrame:
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only()
         for batch in batches:
             for part in slices(batch):
                 words, bounds = named_words(part.column("text"))
@@ -194,6 +195,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         raise ValueError(f"min_words must be at least {LINE + WINDOW - 1}")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only()
         for batch in batches:
             texts, starts = batch.column("text").to_pylist(), batch.column("_starts")
             removed = np.zeros(len(texts), np.int64)
