@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.corpus import FIRST, SECOND, U64, WORDS, lower_words, mix, read_documents, stored, texts_of, use_only
+from tillroll.llm.words import slices
 
 BANDS, ROWS = 32, 4
 #: Odd multipliers, one hash function for each minimum.
@@ -71,7 +72,7 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_only(WORDS)
         weights = U64(1) << (np.arange(32, dtype=U64) * U64(2))
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             sets = [shingles(t, size) for t in texts_of(batch)]
             keys, packed = [], []
             for s in sets:
