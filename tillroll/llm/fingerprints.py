@@ -26,7 +26,9 @@ from tillroll.llm.toxicity import PlainWords
 
 #: Random sub-lexicons of each density, and densities (each half the one before).
 FAMILIES, DENSITIES = 16, 12
-SEEDS = mix(np.arange(1, FAMILIES + 1, dtype=U64))[:, None]
+FACTORS = (mix(np.arange(1, FAMILIES + 1, dtype=U64)) | U64(1))[:, None]
+#: The sparsest density that holds a term, by the top bits of its number: one less per leading zero.
+DEPTH = np.minimum(DENSITIES - np.frexp(np.arange(1 << DENSITIES))[1], DENSITIES - 1)
 #: Share of all distinct texts that must hold a lexicon term, at least and at most.
 BAND = (0.0005, 0.05)
 
@@ -41,14 +43,16 @@ def terms(text: str) -> np.ndarray:
 def distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     """Each ``text`` of ``docs`` once, and their number; null counts as empty.
 
-    Only texts whose checksum occurs again are shuffled.
+    Only one copy of a repeated text is shuffled (more where rows repeat as a whole).
     """
     text = F.coalesce("text", F.lit(""))
-    named = docs.select(F.md5(text.cast("binary")).alias("doc_id"), text.alias("text"))
-    sizes = stored(named.groupBy("doc_id").agg(F.count("*").alias("n")), "text-copies")
-    repeated = possibly_in(sizes.where("n > 1").select("doc_id"))
-    once = named.where(~repeated).select("text")
-    return once.unionByName(named.where(repeated).groupBy("doc_id").agg(F.first("text").alias("text")).select("text")), sizes.count()
+    named = docs.select(F.md5(text.cast("binary")).alias("doc_id"), F.xxhash64("doc_id").alias("row"), text.alias("text"))
+    sizes = stored(named.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("row").alias("row")), "text-copies")
+    copied, first = sizes.where("n > 1"), F.concat("doc_id", F.col("row").cast("string")).alias("doc_id")
+    repeated = possibly_in(copied.select("doc_id"))
+    copies = named.where(repeated).select(first, "text").where(possibly_in(copied.select(first)))
+    one_each = copies.groupBy(F.substring("doc_id", 1, 32)).agg(F.first("text").alias("text")).select("text")
+    return named.where(~repeated).select("text").unionByName(one_each), sizes.count()
 
 
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
@@ -80,13 +84,14 @@ def fingerprint(text: str, known: np.ndarray) -> np.ndarray:
     at = np.searchsorted(known, own)
     listed = own[known[np.minimum(at, len(known) - 1)] == own] if len(known) else own[:0]
     own = listed if len(listed) else own
-    drawn = mix(own + SEEDS)
-    level = 64 - np.frexp(drawn.astype(np.float64))[1]
-    drawn = mix(drawn)
-    inside = [level >= d for d in range(DENSITIES)]
-    sums = np.stack([np.where(x, drawn, U64(0)).sum(1, dtype=U64) for x in inside])
-    digest = np.maximum(mix(sums) >> U64(56), U64(1)).astype(np.uint8)
-    return np.concatenate([whole, np.where([x.any(1) for x in inside], digest, 0).astype(np.uint8).ravel()])
+    drawn = own * FACTORS
+    slot = DEPTH[drawn >> U64(64 - DENSITIES)] + np.arange(FAMILIES)[:, None] * DENSITIES
+    value = (drawn >> U64(16)).astype(np.uint32) | np.uint32(1)
+    sums = np.bincount(slot.ravel(), value.ravel(), FAMILIES * DENSITIES).reshape(FAMILIES, DENSITIES)
+    # each density also holds the terms of all sparser ones
+    sums = sums[:, ::-1].cumsum(1)[:, ::-1].T.astype(U64)
+    digest = np.maximum(mix(sums) >> U64(56), U64(1))
+    return np.concatenate([whole, np.where(sums > 0, digest, 0).astype(np.uint8).ravel()])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
