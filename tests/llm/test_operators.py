@@ -201,12 +201,13 @@ def test_copies_do_not_empty_the_lexicon(spark):
     single = spark.createDataFrame(rows[:200], "doc_id long, text string")
     known = lexicon(copied)
     assert len(known) and known.tolist() == lexicon(single).tolist()
-    assert np.isin(terms(texts[0]), known).any()
+    assert np.isin(next(terms(texts[:1])), known).any()
 
 
 def test_text_without_lexicon_terms_has_a_fingerprint():
-    own, edited = "one two three four five six seven eight", "one two three four five six new words"
-    known = terms("other terms")
+    own, edited, known = terms(
+        ["one two three four five six seven eight", "one two three four five six new words", "other terms"]
+    )
     assert 0 < likeness(fingerprint(own, known), fingerprint(edited, known)) < 1
 
 

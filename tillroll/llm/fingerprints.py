@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of, use_only
 from tillroll.llm.near_dedup import possibly_in
 from tillroll.llm.toxicity import PlainWords
+from tillroll.llm.words import slices, split_words
 
 #: Random sub-lexicons of each density, and densities (each half the one before).
 FAMILIES, DENSITIES = 16, 12
@@ -33,11 +34,17 @@ DEPTH = np.minimum(DENSITIES - np.frexp(np.arange(1 << DENSITIES))[1], DENSITIES
 BAND = (0.0005, 0.05)
 
 WORDS = PlainWords()
+SPACES = b" \t\n\r\x0b\x0c"
 
 
-def terms(text: str) -> np.ndarray:
-    """Sorted hashes of the text's distinct terms."""
-    return np.unique(WORDS.of(text.split()))
+def terms(texts: pa.Array | list[str]) -> Iterator[np.ndarray]:
+    """Sorted hashes of each text's distinct terms; null has none."""
+    found = split_words(pa.array(texts, pa.large_string()), SPACES)
+    words = found.words.dictionary_encode()
+    hashes = WORDS.of(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+    for start, end in zip(found.bounds, found.bounds[1:]):
+        own = np.sort(hashes[start:end])
+        yield own[np.append(True, own[1:] != own[:-1])[: len(own)]]
 
 
 def distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -63,9 +70,9 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [terms(t) for t in texts_of(batch)]
-            keys, n = np.unique(np.concatenate(found) if found else np.zeros(0, U64), return_counts=True)
+        use_only(WORDS)
+        for part in (x for batch in batches for x in slices(batch, 8 << 20)):
+            keys, n = np.unique(np.concatenate([*terms(part.column("text"))]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["term", "n"])
 
     texts, total = distinct_texts(docs)
@@ -74,12 +81,11 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
     return np.sort(counted.where(in_band).select("term").toPandas()["term"].to_numpy(np.int64).view(U64))
 
 
-def fingerprint(text: str, known: np.ndarray) -> np.ndarray:
-    """8 bytes for the text's distinct terms, then one byte per sub-lexicon; 0 if it has no term.
+def fingerprint(own: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """8 bytes for a text's distinct terms (``own``), then one byte per sub-lexicon; 0 if it has no term.
 
     A text without any lexicon term is hashed from all its terms.
     """
-    own = terms(text)
     whole = np.frombuffer(xxhash.xxh3_64_digest(own.tobytes()), np.uint8)
     at = np.searchsorted(known, own)
     listed = own[known[np.minimum(at, len(known) - 1)] == own] if len(known) else own[:0]
@@ -147,28 +153,24 @@ def edited_fingerprints(docs: DataFrame, known: np.ndarray) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         use_only(WORDS)
-        before = None
-        for batch in batches:
-            out = []
-            rows = zip(batch.column("doc_id").to_pylist(), batch.column("carried").to_pylist(), texts_of(batch))
-            for doc_id, carried, text in rows:
-                if carried and before is None:
-                    continue
-                mark = fingerprint(text, known)
-                if before is not None:
-                    out.append(row(*before, text, mark))
-                before = None if carried else (doc_id, text, mark)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
-
-    def row(doc_id, text: str, own: np.ndarray, following: str, its: np.ndarray) -> tuple:
-        cut = len(text) // 4
-        edited = text[: len(text) - cut] + following[:cut]
-        changed = fingerprint(edited, known)
-        digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        return (
-            doc_id, len(text), digest, own.tobytes().hex(), changed.tobytes().hex(), likeness(own, changed), likeness(own, its)
-        )
+        rows = []
+        for part in (x for batch in batches for x in slices(batch)):
+            texts = texts_of(part)
+            marks = [fingerprint(own, known) for own in terms(texts)]
+            rows = rows[-1:] + [*zip(part.column("doc_id").to_pylist(), part.column("carried").to_pylist(), texts, marks)]
+            pairs = [(row, following) for row, following in zip(rows, rows[1:]) if not row[1]]
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*results(pairs)), types)], names=names)
+
+    def results(pairs: list[tuple]) -> Iterator[tuple]:
+        cuts = [len(row[2]) // 4 for row, _ in pairs]
+        edits = [row[2][: len(row[2]) - cut] + following[2][:cut] for (row, following), cut in zip(pairs, cuts)]
+        for ((doc_id, _, text, own), following), edit, changed in zip(pairs, edits, terms(edits)):
+            mark = fingerprint(changed, known)
+            yield (
+                doc_id, len(text), hashlib.sha256(edit.encode()).hexdigest(), own.tobytes().hex(), mark.tobytes().hex(),
+                likeness(own, mark), likeness(own, following[3]),
+            )
 
     names = [x.split()[0] for x in RESULT.split(", ")]
     types = [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2
