@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of, use_only
-from tillroll.llm.near_dedup import possibly_in
+from tillroll.llm.near_dedup import with_mark
 from tillroll.llm.toxicity import PlainWords
 from tillroll.llm.words import slices, split_words
 
@@ -56,10 +56,10 @@ def distinct_texts(docs: DataFrame) -> tuple[DataFrame, int]:
     named = docs.select(F.md5(text.cast("binary")).alias("doc_id"), F.xxhash64("doc_id").alias("row"), text.alias("text"))
     sizes = stored(named.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("row").alias("row")), "text-copies")
     copied, first = sizes.where("n > 1"), F.concat("doc_id", F.col("row").cast("string")).alias("doc_id")
-    repeated = possibly_in(copied.select("doc_id"))
-    copies = named.where(repeated).select(first, "text").where(possibly_in(copied.select(first)))
+    marked = with_mark(named, copied.select("doc_id"), "repeated")
+    copies = with_mark(marked.where("repeated").select(first, "text"), copied.select(first)).where("likely")
     one_each = copies.groupBy(F.substring("doc_id", 1, 32)).agg(F.first("text").alias("text")).select("text")
-    return named.where(~repeated).select("text").unionByName(one_each), sizes.count()
+    return marked.where("NOT repeated").select("text").unionByName(one_each), sizes.count()
 
 
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import FIRST, SECOND, U64, mix, read_documents, set_apart, stored, use_only
-from tillroll.llm.near_dedup import possibly_in
+from tillroll.llm.near_dedup import with_mark
 from tillroll.llm.words import slices, split_words
 
 LINE, WINDOW = 24, 24
@@ -213,18 +213,18 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     open_lines = lines.join(repeated, "hash", "left_semi").groupBy("doc_id", "same").agg(F.collect_set("hash").alias("lines"))
     copies = stored(later_copies(known), "later-copies")
     open_lines = stored(open_lines.join(copies, ["doc_id", "same"], "left_anti"), "repeated-lines")
-    near = known.where(possibly_in(open_lines)).join(open_lines, ["doc_id", "same"])
+    near = with_mark(known, open_lines).where("likely").drop("likely").join(open_lines, ["doc_id", "same"])
     found = stored(passages(near, min_words), "passages")
     first = found.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("latest")).where("first < latest")
     later = found.join(first, "hash", "left").where("again OR doc_id > first")
     later = later.groupBy("doc_id", "same").agg(F.collect_set("pos").alias("_starts"))
     later = stored(later.unionByName(copies.withColumn("_starts", F.array().cast("array<int>"))), "later-passages")
-    hit = F.coalesce(possibly_in(later), F.lit(False)) & F.col("doc_id").isNotNull() & F.col("text").isNotNull()
-    touched = docs.where(hit).withColumn("_same", F.xxhash64("text"))
+    marked = with_mark(docs, later).withColumn("likely", F.expr("likely AND doc_id IS NOT NULL AND text IS NOT NULL"))
+    touched = marked.where("likely").withColumn("_same", F.xxhash64("text"))
     later = later.select(F.col("doc_id").alias("_doc"), F.col("same").alias("_text"), "_starts")
     touched = touched.join(later, (F.col("doc_id") == F.col("_doc")) & (F.col("_same") == F.col("_text")), "left").select(*names, "_starts")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    rest = docs.where(~hit).withColumn("removed_words", F.lit(0).cast("long"))
+    rest = marked.where("NOT likely").select(*names).withColumn("removed_words", F.lit(0).cast("long"))
     return rest.unionByName(touched.mapInArrow(rewrite, f"{fields}, removed_words long")).toDF(*given, "removed_words")
 
 

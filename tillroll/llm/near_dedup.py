@@ -21,7 +21,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -166,25 +165,20 @@ def similar_pairs(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFram
     return pairs.join(side("a"), "a").where("n_a > 0").join(side("b"), "b").where(lengths & near).select("a", "b")
 
 
-def possibly_in(ids: DataFrame):
-    """A test of ``doc_id`` that holds for all of ``ids`` and for few others.
+def with_mark(docs: DataFrame, ids: DataFrame, mark: str = "likely") -> DataFrame:
+    """Add the boolean column ``mark``, true for every ``doc_id`` of ``ids`` and for few others.
 
     It reads a bit map of fixed size, so that most other documents are left out before their
     texts are shuffled. When ``ids`` grow beyond it, it lets more through and costs no more.
     """
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    words = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 32").alias("at")).agg(
-        F.expr("bit_or(shiftleft(1L, int(bit % 32)))").alias("word")
-    ).toPandas()
-    table = np.zeros(FILTER_BITS // 32, np.uint32)
-    table[words["at"].to_numpy(np.int64)] = words["word"].to_numpy(np.int64).astype(np.uint32)
-
-    @F.pandas_udf("boolean")
-    def present(bits: pd.Series) -> pd.Series:
-        at = bits.to_numpy(np.int64)
-        return pd.Series((table[at // 32] >> (at % 32).astype(np.uint32)) & np.uint32(1) == 1)
-
-    return present(bit)
+    at, word = f"{mark} at", f"{mark} word"
+    words = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias(at)).agg(
+        F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias(word)
+    )
+    placed = docs.withColumn(mark, bit).withColumn(at, F.expr(f"`{mark}` div 64"))
+    found = F.expr(f"coalesce(shiftrightunsigned(`{word}`, int(`{mark}` % 64)) & 1L, 0L) = 1L")
+    return placed.join(F.broadcast(words), at, "left").withColumn(mark, found).drop(at, word)
 
 
 def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
@@ -195,7 +189,7 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
             found = [shingles(t, size).tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], names=["doc_id", "items"])
 
-    near = docs.where(possibly_in(ids))
+    near = with_mark(docs, ids).where("likely").drop("likely")
     return stored(near.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, items binary"), "shingle-sets")
 
 
