@@ -390,6 +390,33 @@ def invoice_time_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(typed_lines(spark, source_dir))
 
 
+# ---- causes and habits --------------------------------------------------------------------
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.drivers import revenue_change_drivers as report
+
+    return report(model_from_source(spark, source_dir))
+
+
+def cancellation_root_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.drivers import cancellation_root_causes as report
+
+    return report(model_from_source(spark, source_dir))
+
+
+def replenishment_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.habits import replenishment_reminders as report
+
+    return report(model_from_source(spark, source_dir))
+
+
+def first_order_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.habits import first_order_products as report
+
+    return report(model_from_source(spark, source_dir))
+
+
 # ---- CSV extracts -------------------------------------------------------------------------
 
 
