@@ -1,8 +1,10 @@
-"""Sharding by groups: documents of equal text share a shard, and the shards are even.
+"""Sharding by balanced label propagation: documents of equal text move together, and the shards stay even.
 
 Shards differ by one document at most. Large groups are placed first, largest first, each in the
-fullest shard that still has room for all of it. Small groups are dealt in a row to the room that is
-left, and cut between groups. Documents without a copy come last and fill every shard up.
+fullest shard that still has room for all of it. The members of small groups start in any shard and
+then move, round by round, to the shard that holds most of their group, as far as the room there
+allows. The few groups that find no room in this way are dealt in a row to the room that is left, and
+cut between groups. Documents without a copy come last and fill every shard up.
 """
 
 from __future__ import annotations
@@ -18,6 +20,10 @@ from tillroll.llm.corpus import ranked, read_documents, stored
 
 #: Groups above this part of a shard are placed one by one; there are at most ``PART`` of them a shard.
 PART = 100
+#: Groups ask for a place in so many portions, which a shard takes in or turns down as a whole.
+PORTIONS = 64
+#: Propagation ends after this many rounds, or once no group moves.
+ROUNDS = 8
 
 
 def place(n: int, room: np.ndarray) -> list[tuple[int, int]]:
@@ -54,6 +60,66 @@ def cut_between_groups(rows: DataFrame, start: int, end: int, room: np.ndarray)
     return parts
 
 
+def admitted(moves: np.ndarray, load: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """How many portions each shard takes in, so that none outgrows its room.
+
+    ``moves[i, j, k]`` rows of portion ``k`` ask to go from shard ``i`` to ``j``. What leaves a shard
+    makes room there, so all moves are allowed at first, and shards that would overflow turn down
+    one portion after the other.
+    """
+    portion = np.arange(moves.shape[2])
+    taken = np.full(len(room), len(portion))
+    while True:
+        flow = (moves * (portion < taken[:, None])).sum(axis=2)
+        full = (load + flow.sum(axis=0) - flow.sum(axis=1) > room) & (taken > 0)
+        if not full.any():
+            return taken
+        taken -= full
+
+
+def chosen(values: np.ndarray, shard: str):
+    """The number that ``values`` has for the shard in the column ``shard``."""
+    return F.element_at(F.array(*map(F.lit, values.tolist())), F.col(shard) + 1)
+
+
+def propagate(members: DataFrame, room: np.ndarray) -> DataFrame:
+    """``link`` and ``shard`` of the groups that came together, never more rows than a shard's ``room``.
+
+    ``members`` has one row (``link``, ``row``) per document. Members of a group in the same shard
+    move alike, so the labels are kept as one count per group and shard.
+    """
+    shards, borders = len(room), np.cumsum(room)
+    spot = F.pmod(F.xxhash64("row"), F.lit(max(int(borders[-1]), 1)))
+    start = F.size(F.filter(F.array(*map(F.lit, borders[:-1].tolist())), lambda border: border <= spot))
+    labels = stored(members.groupBy("link", start.alias("shard")).agg(F.count("*").alias("n")), "shard-labels")
+    for turn in range(ROUNDS):
+        # ties are broken anew each time, so that a group turned down by one shard asks another
+        liked = F.struct("n", F.xxhash64("link", "shard", F.lit(turn)), "shard")
+        target = labels.groupBy("link").agg(F.max(liked)["shard"].alias("to"))
+        portion = F.pmod(F.xxhash64("link", F.lit(turn)), F.lit(PORTIONS)).cast("int")
+        asking = labels.join(target, "link").withColumn("portion", portion)
+        moves, load = np.zeros((shards, shards, PORTIONS), np.int64), np.zeros(shards, np.int64)
+        # at most shards * shards * PORTIONS sums
+        for origin, to, k, n in asking.groupBy("shard", "to", F.when(F.col("shard") != F.col("to"), F.col("portion"))).agg(F.sum("n")).collect():
+            load[origin] += n
+            if k is not None:
+                moves[origin, to, k] = n
+        taken = admitted(moves, load, room)
+        if not (moves * (np.arange(PORTIONS) < taken[:, None])).any():
+            break
+        label = F.when(F.col("portion") < chosen(taken, "to"), F.col("to")).otherwise(F.col("shard"))
+        labels = stored(asking.groupBy("link", label.alias("shard")).agg(F.sum("n").alias("n")), "shard-labels")
+
+    whole = labels.groupBy("link").agg(F.count("*").alias("places"), F.first("shard").alias("shard"), F.sum("n").alias("n"))
+    whole = whole.where("places = 1").withColumn("portion", F.pmod(F.xxhash64("link"), F.lit(PORTIONS)).cast("int"))
+    sizes = np.zeros((shards, PORTIONS), np.int64)
+    for shard, k, n in whole.groupBy("shard", "portion").agg(F.sum("n")).collect():
+        sizes[shard, k] = n
+    # a shard can start with more rows than it has room for
+    fitting = (np.cumsum(sizes, axis=1) <= room[:, None]).sum(axis=1)
+    return whole.where(F.col("portion") < chosen(fitting, "shard")).select("link", "shard")
+
+
 def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Deal ``docs`` (``doc_id``, ``text``) to ``shards`` whose row counts differ by one at most.
 
@@ -78,16 +144,25 @@ def shard_documents(docs: DataFrame, shards: int = 40) -> DataFrame:
     large = dict(map(tuple, groups.where(is_large).collect()))
     # large groups are found by a broadcast, so that none of them meets in one task
     marked = facts.join(F.broadcast(groups.where(is_large).select("link", F.lit(0).alias("large"))), "link", "left")
-    small = groups.where(~is_large).select("link", F.lit(1).alias("small"))
-    others = marked.where("large IS NULL").join(small, "link", "left").withColumn("kind", F.coalesce("small", F.lit(2))).drop("small")
-    rows = ranked(marked.where("large = 0").withColumn("kind", F.lit(0)).unionByName(others), "kind", "link", "row")
-
     placed = {link: place(n, room) for link, n in sorted(large.items(), key=lambda x: (-x[1], x[0]))}
     parts = [part for link in sorted(placed) for part in placed[link]]
-    start, paired = sum(large.values()), rows.where("kind = 1")
-    end = start + paired.count()
+
+    small = groups.where(~is_large).select("link")
+    settled = propagate(facts.join(small, "link").select("link", "row"), room)
+    small = small.join(settled, "link", "left").select("link", F.col("shard").alias("home"), F.lit(True).alias("small"))
+    kind = F.when(F.col("home").isNotNull(), 1).when(F.col("small"), 2).otherwise(3)
+    others = marked.where("large IS NULL").join(small, "link", "left").withColumn("kind", kind).drop("small")
+    first = marked.where("large = 0").select("*", F.lit(None).cast("int").alias("home"), F.lit(0).alias("kind"))
+    rows = ranked(first.unionByName(others), "kind", "home", "link", "row")
+
+    counts = {(r["kind"], r["home"]): r["count"] for r in rows.groupBy("kind", "home").count().collect()}
+    at_home = np.array([counts.get((1, shard), 0) for shard in range(shards)])
+    parts += enumerate(at_home.tolist())
+    room -= at_home
+    start = sum(large.values()) + int(at_home.sum())
+    end = start + counts.get((2, None), 0)
     if end > start:
-        parts += cut_between_groups(paired, start, end, room)
+        parts += cut_between_groups(rows.where("kind = 2"), start, end, room)
     parts += enumerate(room.tolist())
     # part i holds the positions from starts[i] on; its first slot follows the shard's earlier parts
     shard_of, counts = np.array(parts, np.int64).T
