@@ -19,7 +19,7 @@ from tillroll.llm.fingerprints import edited_fingerprints, fingerprint, lexicon,
 from tillroll.llm.line_dedup import remove_repeated_passages
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.packing import hilbert_key, pack_documents
-from tillroll.llm.sharding import shard_documents
+from tillroll.llm.sharding import admitted, propagate, shard_documents
 from tillroll.llm.token_files import decode_block, encode_block, read_token_files, write_token_files
 from tillroll.llm.tokens import BYTE_BPE, WORD_BPE, piece_encoder, tokenizer_path
 from tillroll.llm.toxicity import score, train
@@ -174,6 +174,22 @@ def test_shards_are_even_and_hold_equal_texts_together(spark):
     assert sum(len({shard[3 * g + k] for k in range(3)}) == 1 for g in range(300)) > 270
 
 
+def test_moves_respect_the_room():
+    # shard 0 is full and loses 3 rows; of the two portions of 2 that ask for it, it can take one
+    moves = np.zeros((3, 3, 2), int)
+    moves[0, 1, 0], moves[1, 0, 0], moves[2, 0, 1] = 3, 2, 2
+    taken = admitted(moves, load=np.array([10, 5, 5]), room=np.array([10, 10, 10]))
+    assert taken.tolist() == [1, 2, 2]
+
+
+def test_propagation_brings_groups_together_within_the_room(spark):
+    members = [(f"group {i % 500}", i) for i in range(2000)]
+    room = np.array([300, 900, 0, 1200])
+    found = propagate(spark.createDataFrame(members, "link string, `row` long"), room).collect()
+    held = np.bincount([r.shard for r in found], minlength=4) * 4
+    assert len(found) == len({r.link for r in found}) > 400 and (held <= room).all()
+
+
 def test_groups_that_fit_a_shard_stay_whole(spark):
     # one group larger than a shard, one that nearly fills one, many small ones, and unlinked texts
     names = ["huge"] * 7000 + ["big"] * 2900 + [f"small {i // 4}" for i in range(5000)] + [f"alone {i}" for i in range(6100)]
@@ -222,6 +238,21 @@ def test_toxic_words_are_learned(spark):
     assert chance[1] > 0.5 > chance[2] and 0 <= chance[3] <= 1
 
 
+@pytest.mark.parametrize("toxic_of_8", [1, 4])
+def test_scores_do_not_follow_the_class_mix(spark, toxic_of_8):
+    rnd = random.Random(4)
+    plain = [f"plain{i}" for i in range(40)]
+    # "grumbleworth" stands for an insult that two of three toxic texts hold
+    rows = []
+    for i in range(1600):
+        label = int(i % 8 < toxic_of_8)
+        rows.append((" ".join(rnd.choices(plain, k=20) + ["grumbleworth"] * (label and i % 3 > 0)), label))
+    model = train(spark.createDataFrame(rows, "text string, label int"))
+    asked = spark.createDataFrame([(1, " ".join(plain[:20])), (2, plain[3] + " grumbleworth")], "doc_id long, text string")
+    chance = {r.doc_id: r.score for r in score(asked, model).collect()}
+    assert chance[1] < 0.35 and chance[2] > 0.5
+
+
 def test_url_rules_hold_between_their_dates(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.org", day(5), True), ("bad.org", day(10), False), ("x.bad.org", day(8), True), (None, day(1), True)]

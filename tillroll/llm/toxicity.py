@@ -22,6 +22,9 @@ from tillroll.llm.corpus import FIRST, SECOND, U64, WordHashes, mix, read_docume
 FEATURE_BITS = 20
 #: Most labelled texts of each class that training looks at.
 MAX_EXAMPLES = 4000
+#: Part of the total weight that toxic examples have in training, however many there are. This and
+#: the learner's settings gave few false alarms in cross-validation over training documents.
+TOXIC_SHARE = 0.2
 EDGES = re.compile(r"^\W+|\W+$")
 
 
@@ -54,11 +57,11 @@ class Ftrl:
         rate = (self.beta + np.sqrt(self.n[i])) / self.alpha + self.l2
         return np.where(np.abs(z) <= self.l1, 0.0, -(z - np.sign(z) * self.l1) / rate)
 
-    def learn(self, present: np.ndarray, label: int) -> None:
+    def learn(self, present: np.ndarray, label: int, importance: float = 1.0) -> None:
         """One step on a text's distinct features; the last weight is the intercept."""
         i = np.append(present, len(self.z) - 1)
         w = self.weights(i)
-        gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+        gradient = importance * (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label)
         n = self.n[i]
         self.z[i] += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / self.alpha * w
         self.n[i] = n + gradient**2
@@ -68,7 +71,8 @@ def train(examples: DataFrame, passes: int = 3) -> tuple[np.ndarray, np.ndarray]
     """Learn from ``examples`` (``text``, ``label`` 0 or 1); the non-zero weights and their numbers.
 
     One task learns from all examples, in an order set by the hash of the text, so the caller
-    bounds their number. Only distinct features and the final weights leave the tasks.
+    bounds their number. Only distinct features and the final weights leave the tasks. Both labels
+    are weighted to one fixed ratio, so that scores mean the same at every size of the table.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,10 +87,12 @@ def train(examples: DataFrame, passes: int = 3) -> tuple[np.ndarray, np.ndarray]
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [(k, y, x) for b in batches for k, y, x in zip(*(c.to_pylist() for c in b.columns))]
+        toxic = sum(label for _, label, _ in rows)
+        importance = [len(rows) * (1 - TOXIC_SHARE) / max(len(rows) - toxic, 1), len(rows) * TOXIC_SHARE / max(toxic, 1)]
         model = Ftrl()
         for _ in range(passes):
             for _, label, present in sorted(rows):
-                model.learn(np.frombuffer(present, "<u4"), label)
+                model.learn(np.frombuffer(present, "<u4"), label, importance[label])
         weights = model.weights(slice(None))
         used = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(weights[used])], names=["i", "w"])
