@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import read_documents, stored
+from tillroll.llm.corpus import read_documents, set_apart, stored
 from tillroll.llm.line_dedup import remove_repeated_passages
 from tillroll.llm.near_dedup import near_duplicates
 from tillroll.llm.packing import pack_documents
@@ -19,9 +19,12 @@ from tillroll.llm.toxicity import score, toxicity_model
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity model finds more likely toxic than not."""
+    """Drop the documents that the toxicity model finds more likely toxic than not.
+
+    Null and empty texts stay, as do repeated rows of what stays.
+    """
     model = toxicity_model(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    return score(docs, model).where("score < 0.5").drop("score")
+    return score(set_apart(docs), model).where("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def drop_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
