@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of
+from tillroll.llm.corpus import U64, mix, read_documents, stored, texts_of, use_only
 from tillroll.llm.tokens import BYTE_BPE, SLICE, piece_encoder, tokenizer_path
 
 DIMENSIONS = 3
@@ -118,6 +118,7 @@ def pack_documents(
     width = "<u2" if piece_encoder(tokenizer, True).dtype.itemsize == 2 else "<u4"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        use_only()
         sequence = TaskContext.get().partitionId() << 33
         filled, open_pieces = 0, []
 
@@ -127,9 +128,10 @@ def pack_documents(
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-        for batch in batches:
+        # small slices, since every piece is held as a copy until its slice is done
+        for part in (batch.slice(first, SLICE) for batch in batches for first in range(0, batch.num_rows, SLICE)):
             done = []
-            for doc_id, raw in zip(batch.column("doc_id").to_pylist(), batch.column("tokens").to_pylist()):
+            for doc_id, raw in zip(part.column("doc_id").to_pylist(), part.column("tokens").to_pylist()):
                 ids = np.frombuffer(raw, width).astype("<u4")
                 at = 0
                 while at < len(ids):
