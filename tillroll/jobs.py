@@ -207,6 +207,12 @@ def product_return_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return report(model_from_source(spark, source_dir))
 
 
+def net_sales_after_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    from tillroll.plans.net_sales import net_sales_after_returns as report
+
+    return report(model_from_source(spark, source_dir))
+
+
 def top_products_without_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
     from tillroll.plans.reversals import top_products_without_reversals as report
 
