@@ -15,17 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.extracts import FIELD_NAMES, good_fields, typed_fields, without_quotes
+from tillroll.sources.extracts import good_fields, typed_fields, with_fields
 
 # A field from a record's start or a comma on: in quotes, with inner quotes doubled, or plain.
 _FIELD = r'(?:"(?:[^"]|"")*+"[^,]*+|(?!")[^,]*+)'
 #: A line that begins outside quotes and ends inside a quoted field.
 ENDS_INSIDE = re.compile(rf'(?:{_FIELD},)*+"(?:[^"]|"")*+')
-#: Each field of a record that has a comma put before it.
-FIELDS = r',("(?:[^"]|"")*+"|(?:[^",][^,]*+)?)'
 
 
 def states(lines: pa.Array, inside: bool) -> np.ndarray:
@@ -129,15 +127,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 def parsed_records(records: DataFrame) -> DataFrame:
     """``records`` with their eight fields as text (an empty field is NULL) and ``good``."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(FIELDS), 1)
-    # a row generated from the fields keeps Spark from cutting the record again for every use of a field
-    found = records.select("record", F.explode(F.array(fields)).alias("_fields"))
-    whole = (F.size("_fields") == len(FIELD_NAMES)) & (F.array_join("_fields", ",") == F.col("record"))
-
-    def field(i: int) -> Column:
-        return without_quotes(F.get("_fields", F.lit(i)))
-
-    named = found.select("record", whole.alias("_whole"), *(field(i).alias(n) for i, n in enumerate(FIELD_NAMES)))
+    named = with_fields(records, "record")
     readable = F.col("qty_text").isNull() | F.col("qty_text").try_cast("bigint").isNotNull()
     return named.withColumn("good", F.coalesce(F.col("_whole") & good_fields() & readable, F.lit(False))).drop("_whole")
 
