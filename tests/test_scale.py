@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from tillroll.sources import extracts, headed_csv
+from pyspark.sql import functions as F
+
+from tillroll.sources import extracts, headed_csv, store
 
 #: Java leaves methods of more bytes uncompiled.
 LARGEST_COMPILED = 8000
@@ -34,3 +36,11 @@ def test_line_parsing_is_compiled(spark, capsys):
         "10002": ('MUG, "BIG"', None, dt.datetime(2024, 3, 2, 10, 30), "EIRE"),
         "10005": (None, 1, None, "France"),
     }
+
+
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "RECORDS_PER_FILE", 10)
+    df = spark.range(0, 35, 1, 1).select("id", F.lit("two\nlines").alias("text"))
+    store.write_csv(df, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
+    assert sorted(store.read_back_csv(spark, str(tmp_path / "csv"), df.schema).collect()) == sorted(df.collect())
