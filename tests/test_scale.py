@@ -7,6 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.sources import extracts, headed_csv, store
 
 #: Java leaves methods of more bytes uncompiled.
@@ -44,3 +45,7 @@ def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
     store.write_csv(df, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 4
     assert sorted(store.read_back_csv(spark, str(tmp_path / "csv"), df.schema).collect()) == sorted(df.collect())
+
+
+def test_lifetime_value_reads_stored_orders(spark, tiny):
+    assert not any("invoice_lines" in name for name in jobs.customer_lifetime_value(spark, tiny).inputFiles())

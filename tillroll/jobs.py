@@ -277,10 +277,11 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected orders and spend per customer; the method's backtest is stored beside the model builds."""
     from tillroll.plans.lifetime import customer_lifetime_value as report
     from tillroll.plans.lifetime import lifetime_value_backtest
-    from tillroll.session import storage_dir
+    from tillroll.session import storage_dir, stored
     from tillroll.sources.store import write_tables
 
     m = model_from_source(spark, source_dir)
+    m = m.with_tables(facts=stored(m.order_facts(), "order_facts"))
     write_tables({"backtest": lifetime_value_backtest(m)}, storage_dir(spark, "lifetime_value", fresh=False))
     return report(m)
 
