@@ -7,8 +7,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll import jobs
+from tillroll import jobs, schema
 from tillroll.sources import extracts, headed_csv, store
+from tillroll.streaming.extract_loader import ExtractLoader
 
 #: Java leaves methods of more bytes uncompiled.
 LARGEST_COMPILED = 8000
@@ -49,3 +50,22 @@ def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
 
 def test_lifetime_value_reads_stored_orders(spark, tiny):
     assert not any("invoice_lines" in name for name in jobs.customer_lifetime_value(spark, tiny).inputFiles())
+
+
+def test_loader_reads_only_batches_of_the_same_files(spark, tmp_path):
+    # invented extract lines
+    def batch(name, *numbers):
+        rows = [(name, n, f"50000{n},10001,MUG,1,2024-03-01 09:00:00,1.25,123.0,France") for n in numbers]
+        return spark.createDataFrame(rows, schema.EXTRACT_LINES)
+
+    loader = ExtractLoader(spark, str(tmp_path / "store"))
+    loader.process_batch(batch("a.csv", 1, 2, 3), 0)
+    loader.process_batch(batch("b.csv", 1, 2), 1)
+    assert loader.earlier_batches(["a.csv"]) == {0}
+    again = ExtractLoader(spark, str(tmp_path / "store"))
+    assert again.earlier_batches(["b.csv"]) == {1}
+    again.process_batch(batch("a_resend.csv", 2, 3, 4), 2)
+    assert again.earlier_batches(["a.csv"]) == {0, 2}
+    assert sorted((r.file_name, r.line_number) for r in again.loaded().collect()) == [
+        ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2),
+    ]
