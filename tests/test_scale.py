@@ -7,8 +7,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll import jobs, schema
-from tillroll.sources import extracts, headed_csv, store
+from tillroll import jobs, rebuild, schema
+from tillroll.plans import baskets, quality, trend
+from tillroll.sources import extracts, headed_csv, store, tables
 from tillroll.streaming.extract_loader import ExtractLoader
 
 #: Java leaves methods of more bytes uncompiled.
@@ -69,3 +70,10 @@ def test_loader_reads_only_batches_of_the_same_files(spark, tmp_path):
     assert sorted((r.file_name, r.line_number) for r in again.loaded().collect()) == [
         ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 2),
     ]
+
+
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, tiny, monkeypatch, capsys):
+    monkeypatch.setattr(baskets, "ITEMS_PER_TASK", 50)
+    m = jobs.model_from_source(spark, tiny)
+    baskets.product_pair_affinity(m).explain()
+    assert f", {-(-baskets.baskets(m).count() // 50)}), REPARTITION_BY_NUM" in capsys.readouterr().out
