@@ -72,6 +72,11 @@ def test_loader_reads_only_batches_of_the_same_files(spark, tmp_path):
     ]
 
 
+def test_repeated_lines_are_found_by_their_hash(spark, tiny, capsys):
+    quality.duplicate_line_audit(tables.read_raw_lines(spark, tiny)).explain()
+    assert "HashAggregate(keys=[line_hash" in capsys.readouterr().out
+
+
 def test_pairs_are_counted_in_tasks_of_bounded_size(spark, tiny, monkeypatch, capsys):
     monkeypatch.setattr(baskets, "ITEMS_PER_TASK", 50)
     m = jobs.model_from_source(spark, tiny)

@@ -111,10 +111,16 @@ def check_constraints(m: Model) -> DataFrame:
 
 
 def duplicate_line_audit(raw: DataFrame) -> DataFrame:
-    """Raw lines delivered more than once (all nine columns equal, NULL equal to NULL)."""
+    """Raw lines delivered more than once (all nine columns equal, NULL equal to NULL).
+
+    Nearly every line is there once, so whole lines are only grouped where their hash repeats.
+    """
     cols = [f.name for f in schema.RAW_LINES.fields]
+    hashed = raw.withColumn("line_hash", F.xxhash64(*cols))
+    repeated = hashed.groupBy("line_hash").agg(F.count(F.lit(1)).alias("n")).filter("n >= 2")
     return (
-        raw.groupBy(*cols)
+        hashed.join(repeated, "line_hash", "left_semi")
+        .groupBy(*cols)
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .filter(F.col("copies") >= 2)
     )
