@@ -7,8 +7,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll import jobs, rebuild, schema
-from tillroll.plans import baskets, quality, trend
+from tillroll import jobs, schema
+from tillroll.plans import baskets, quality
 from tillroll.sources import extracts, headed_csv, store, tables
 from tillroll.streaming.extract_loader import ExtractLoader
 
