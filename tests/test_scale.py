@@ -8,7 +8,8 @@ import re
 from pyspark.sql import functions as F
 
 from tillroll import jobs, schema
-from tillroll.plans import baskets, quality
+from tillroll.operators import model
+from tillroll.plans import baskets, products, quality
 from tillroll.sources import extracts, headed_csv, store, tables
 from tillroll.streaming.extract_loader import ExtractLoader
 
@@ -82,3 +83,10 @@ def test_pairs_are_counted_in_tasks_of_bounded_size(spark, tiny, monkeypatch, ca
     m = jobs.model_from_source(spark, tiny)
     baskets.product_pair_affinity(m).explain()
     assert f", {-(-baskets.baskets(m).count() // 50)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_region_report_holds_a_bounded_number_of_lines_in_a_task(spark, tiny, monkeypatch, capsys):
+    monkeypatch.setattr(model, "LINES_PER_TASK", 50)
+    m = jobs.model_from_source(spark, tiny)
+    products.region_top_products(m).explain()
+    assert capsys.readouterr().out.count(f", {-(-m.order_lines.count() // 50)}), REPARTITION_BY_NUM") == 2

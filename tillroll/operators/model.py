@@ -15,6 +15,7 @@ aggregation, so reports that need one row per order never join line-level data.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, fields
 from decimal import Decimal
 
@@ -26,6 +27,9 @@ from tillroll.functions import classify as C
 from tillroll.functions.dates import ntz_micros
 from tillroll.functions.money import MEAN_PRICE_TYPE, ratio
 
+#: Accepted lines whose orders one task takes where a report holds them.
+LINES_PER_TASK = 500_000
+
 _LONG_OFFSET = 2**63
 _FLAG_SCALE = 2 * 10**19
 _TIME_SCALE = 10**20
@@ -354,15 +358,27 @@ def completed_orders(m: Model) -> DataFrame:
     return m.order_facts().filter((F.col("status_id") == 1) & (F.col("n_lines") > 0))
 
 
-def sales(m: Model, header: tuple[str, ...] = ("customer_id", "invoice_date", "country")) -> DataFrame:
+def tasks_for_lines(m: Model) -> int:
+    """So many tasks that none meets more than about ``LINES_PER_TASK`` accepted lines; counts them first."""
+    least = int(m.spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, math.ceil(m.order_lines.count() / LINES_PER_TASK))
+
+
+def sales(
+    m: Model, header: tuple[str, ...] = ("customer_id", "invoice_date", "country"), tasks: int | None = None
+) -> DataFrame:
     """Accepted lines of completed orders, with the requested order-header columns.
 
     Cancellation lines are dropped before the join (the prefix decides the status), so only
     completed lines are shuffled; the join is on ``invoice_no`` and AQE splits a hot invoice.
+    A task holds its order headers and lets the lines pass by, so lines are never sorted. ``tasks``
+    deals the orders over so many tasks, for reports that go on to hold the lines of whole orders.
     """
     lines = m.order_lines.filter(~C.is_cancellation(F.col("invoice_no"), m.rules))
     heads = m.orders.filter(F.col("status_id") == 1).select("invoice_no", *header)
-    return lines.join(heads, "invoice_no")
+    if tasks:
+        lines, heads = (side.repartition(tasks, "invoice_no") for side in (lines, heads))
+    return lines.join(heads.hint("shuffle_hash"), "invoice_no")
 
 
 def lines_with_header(m: Model, header: tuple[str, ...] = ("status_id", "invoice_date")) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import classify as C
 from tillroll.functions.dates import month_label, quarter_label
 from tillroll.functions.money import percent, ratio, round_half_up
-from tillroll.operators.model import Model, sales
+from tillroll.operators.model import Model, sales, tasks_for_lines
 from tillroll.operators.model_sql import sql_money, sql_percent, sql_ratio, units, with_model
 from tillroll.operators.ranking import global_positions
 
@@ -236,19 +236,20 @@ def product_description_variants(typed: DataFrame, m: Model) -> DataFrame:
     )
 
 
-def region_of_sales(m: Model) -> DataFrame:
+def region_of_sales(m: Model, tasks: int | None = None) -> DataFrame:
     """Completed lines with the region of their order's country (exact match only)."""
-    return sales(m, ("country",)).join(F.broadcast(m.geo_lookup), "country")
+    return sales(m, ("country",), tasks).join(F.broadcast(m.geo_lookup), "country")
 
 
 def region_top_products(m: Model, n: int = 5) -> DataFrame:
     """Best-selling described codes per region by rounded revenue; ``n`` per region.
 
     The per-region limit is a ``row_number`` filter, which Catalyst also applies before the
-    shuffle, so each region's rank step sees at most ``n`` rows per map partition.
+    shuffle, so each region's rank step sees at most ``n`` rows per map partition. Distinct orders
+    are counted where the lines of an order meet, in tasks of bounded size.
     """
     per = (
-        region_of_sales(m)
+        region_of_sales(m, tasks_for_lines(m))
         .groupBy("region", "stock_code")
         .agg(
             F.sum("line_revenue").alias("rev"),
