@@ -90,3 +90,9 @@ def test_region_report_holds_a_bounded_number_of_lines_in_a_task(spark, tiny, mo
     m = jobs.model_from_source(spark, tiny)
     products.region_top_products(m).explain()
     assert capsys.readouterr().out.count(f", {-(-m.order_lines.count() // 50)}), REPARTITION_BY_NUM") == 2
+
+
+def test_returns_are_matched_without_sorting_or_holding_sales(spark, tiny, capsys):
+    jobs.product_return_reasons(spark, tiny).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 2 and "max(quantity" not in plan

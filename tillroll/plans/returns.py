@@ -38,9 +38,9 @@ def product_return_reasons(m: Model) -> DataFrame:
     """
     returned = cancelled_lines(m)
     sold = sales(m, ("customer_id", "invoice_date")).filter(registered() & F.col("invoice_date").isNotNull() & (F.col("quantity") > 0))
-    # one row per order and size of return that it is large enough for
-    largest = sold.groupBy("customer_id", "stock_code", "invoice_date", "invoice_no").agg(F.max("quantity").alias("quantity"))
-    serving = largest.join(returned.select(*ITEM).distinct(), ["customer_id", "stock_code"]).filter("quantity >= returned_units")
+    # each sold line once for every size of return that it is large enough for; tasks hold the returns, not the sales
+    wanted = returned.select(*ITEM).distinct().hint("shuffle_hash")
+    serving = sold.join(wanted, ["customer_id", "stock_code"]).filter("quantity >= returned_units")
     sale = F.struct(F.col("invoice_no").alias("no"), F.col("invoice_date").alias("at"))
     rows = returned.select(*ITEM, "cancel_invoice_no", F.col("cancel_date").alias("at"), F.lit(None).cast("struct<no:string,at:timestamp_ntz>").alias("sale")).unionByName(
         serving.groupBy(*ITEM, "invoice_date").agg(F.min("invoice_no").alias("invoice_no")).select(
