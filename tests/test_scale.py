@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll import jobs, schema
 from tillroll.operators import model
-from tillroll.plans import baskets, products, quality
+from tillroll.plans import baskets, products, quality, trend
 from tillroll.sources import extracts, headed_csv, store, tables
 from tillroll.streaming.extract_loader import ExtractLoader
 
@@ -96,3 +96,10 @@ def test_returns_are_matched_without_sorting_or_holding_sales(spark, tiny, capsy
     jobs.product_return_reasons(spark, tiny).explain()
     plan = capsys.readouterr().out
     assert plan.count("ShuffledHashJoin") == 2 and "max(quantity" not in plan
+
+
+def test_exported_reports_start_from_stored_orders(spark, tiny, monkeypatch):
+    seen, report = [], trend.monthly_trend
+    monkeypatch.setattr(trend, "monthly_trend", lambda m: seen.append(m) or report(m))
+    jobs.export_reports(spark, tiny)
+    assert not any("invoice_lines" in name for name in seen[0].order_facts().inputFiles())

@@ -504,10 +504,11 @@ def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
     from tillroll.plans import customers, products, regions, trend
     from tillroll.plans.cancellations import cancellation_rates
+    from tillroll.plans.published import with_stored_facts
     from tillroll.session import storage_dir
     from tillroll.sources.store import mark_complete, new_build_path, read_back_csv, write_csv
 
-    m = model_from_source(spark, source_dir)
+    m = with_stored_facts(model_from_source(spark, source_dir))
     reports = {
         "monthly_trend": trend.monthly_trend(m),
         "top_products": products.top_products(m),

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.model import Model
+from tillroll.operators.model import ORDER_COLUMNS, Model
 from tillroll.plans import cancellations, customers, products, regions, trend
+from tillroll.session import stored
 
 #: Each published report with the column that names its rows.
 PUBLISHED = {
@@ -22,6 +23,12 @@ PUBLISHED = {
 NUMBERS = ("decimal", "bigint", "int")
 
 
+def with_stored_facts(m: Model) -> Model:
+    """``m`` with the figures of each order worked out once and stored, since most reports start from them."""
+    facts = stored(m.order_facts(), "order_facts")
+    return m.with_tables(facts=facts, orders=facts.select(*ORDER_COLUMNS))
+
+
 def published_reports(m: Model, parameters: dict[str, dict] | None = None) -> dict[str, DataFrame]:
     """The published reports by name; ``parameters`` maps a report's name to its keyword arguments."""
     parameters = parameters or {}
