@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tillroll import jobs, schema
+from tillroll import jobs, rebuild, schema
 from tillroll.operators import model
 from tillroll.plans import baskets, products, quality, trend
 from tillroll.sources import extracts, headed_csv, store, tables
@@ -103,3 +103,12 @@ def test_exported_reports_start_from_stored_orders(spark, tiny, monkeypatch):
     monkeypatch.setattr(trend, "monthly_trend", lambda m: seen.append(m) or report(m))
     jobs.export_reports(spark, tiny)
     assert not any("invoice_lines" in name for name in seen[0].order_facts().inputFiles())
+
+
+def test_rebuilt_reports_start_from_stored_orders(spark, tiny, tmp_path, monkeypatch):
+    log, seen, run = str(tmp_path / "log"), [], rebuild.published_reports
+    store.write_csv(tables.read_raw_lines(spark, tiny).drop("received_at").toDF(*schema.CSV_HEADER), log)
+    monkeypatch.setattr(rebuild, "published_reports", lambda m, parameters: seen.append(m) or run(m, parameters))
+    lookups = tables.read_regions(spark, tiny), tables.read_status_codes(spark, tiny)
+    rebuild.rebuild_and_report(log, *lookups, root=str(tmp_path / "out"))
+    assert not any("order_lines" in name for name in seen[0].order_facts().inputFiles())

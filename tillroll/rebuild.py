@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillroll.operators.model import build_model
-from tillroll.plans.published import published_reports, report_figures
+from tillroll.plans.published import published_reports, report_figures, with_stored_facts
 from tillroll.session import storage_dir
 from tillroll.sources.headed_csv import read_headed_csv, rejected_records
 from tillroll.sources.store import (
@@ -31,7 +31,8 @@ def rebuild_and_report(
     log = {"invoice_lines": read_headed_csv(spark, csv_path), "rejected_records": rejected_records(spark, csv_path)}
     staged = write_tables(log, f"{root}/staged")
     model = build_model(spark.read.parquet(f"{staged}/invoice_lines"), regions, status_codes)
-    reports = published_reports(load_model(spark, store_model(model, f"{root}/model")), parameters)
+    stored_model = load_model(spark, store_model(model, f"{root}/model"))
+    reports = published_reports(with_stored_facts(stored_model), parameters)
     build = new_build_path(f"{root}/reports")
     for name, report in reports.items():
         write_csv(report, f"{build}/{name}", single_file=True)
