@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import threading
+
+import pytest
+
 from tillroll import schema
-from tillroll.operators.model import order_lines
+from tillroll.operators.model import order_facts, order_lines
 from tillroll.sources.tables import read_raw_lines, type_lines
 from tillroll.streaming.refresh import ORDERS, DimensionRefresh
 
@@ -18,3 +22,35 @@ def test_line_ids_stay_unique_over_batches_of_many_partitions(spark, tiny, tmp_p
     lines = refresh.appended("order_lines", lines_schema)
     expected = 2 * order_lines(type_lines(raw)).count()
     assert lines.count() == lines.select("line_id").distinct().count() == expected > 0
+
+
+def test_outputs_of_a_batch_are_written_side_by_side(spark, tiny, tmp_path):
+    refresh = DimensionRefresh(spark, str(tmp_path / "orders"), ORDERS)
+    write, all_three = refresh.ledger.write, threading.Barrier(3)
+
+    def write_together(table, *rest):
+        if table != "changes":
+            all_three.wait(timeout=60)
+        return write(table, *rest)
+
+    refresh.ledger.write = write_together
+    refresh.process_batch(read_raw_lines(spark, tiny), 0)
+    assert refresh.current().count() > 0
+
+
+def test_a_batch_counts_only_when_all_its_outputs_are_written(spark, tiny, tmp_path):
+    refresh = DimensionRefresh(spark, str(tmp_path / "orders"), ORDERS)
+    raw, write = read_raw_lines(spark, tiny), refresh.ledger.write
+
+    def fail_on_rejected(table, *rest):
+        if table == "excluded_lines":
+            raise OSError("disk full")
+        return write(table, *rest)
+
+    refresh.ledger.write = fail_on_rejected
+    with pytest.raises(OSError):
+        refresh.process_batch(raw, 0)
+    assert not refresh.ledger.is_committed(0) and refresh.current().count() == 0
+    refresh.ledger.write = write
+    refresh.process_batch(raw, 0)
+    assert refresh.current().count() == order_facts(type_lines(raw)).count()

@@ -17,8 +17,11 @@ because partials merge associatively and the pick depends only on merged partial
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -106,15 +109,24 @@ class DimensionRefresh:
             return
         attempt = self.ledger.new_attempt(batch_id)
         typed = type_lines(raw_batch)
-        written = self.ledger.write("partials", attempt, batch_id, self.dim.partials(typed, self.rules))
-        fresh = self.spark.read.parquet(written).drop("batch_id")
-        key = self.dim.partial_key_of_final
-        touched = fresh.select(key).distinct()
         earlier = self.ledger.read("partials", self.partial_schema).drop("batch_id")
-        affected = earlier.unionByName(fresh).join(touched, key, "left_semi")
-        self.ledger.write("changes", attempt, batch_id, self._finalize(self.dim.merge(affected)))
-        for table, df in self.extra_outputs(typed, batch_id).items():
-            self.ledger.write(table, attempt, batch_id, df)
+
+        def update_dimension() -> None:
+            written = self.ledger.write("partials", attempt, batch_id, self.dim.partials(typed, self.rules))
+            fresh = self.spark.read.schema(self.partial_schema).parquet(written)
+            key = self.dim.partial_key_of_final
+            touched = fresh.select(key).distinct()
+            affected = earlier.unionByName(fresh).join(touched, key, "left_semi")
+            self.ledger.write("changes", attempt, batch_id, self._finalize(self.dim.merge(affected)))
+
+        appends = [
+            partial(self.ledger.write, table, attempt, batch_id, df)
+            for table, df in self.extra_outputs(typed, batch_id).items()
+        ]
+        # the outputs do not need each other, so one is written while another plans or waits for its last tasks
+        with ThreadPoolExecutor(1 + len(appends)) as pool:
+            for output in [pool.submit(inheritable_thread_target(self.spark)(write)) for write in (update_dimension, *appends)]:
+                output.result()
         self.ledger.commit(batch_id, attempt)
 
     def current(self) -> DataFrame:
