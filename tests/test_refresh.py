@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 
 import pytest
 
 from tillroll import schema
-from tillroll.operators.model import order_facts, order_lines
+from tillroll.operators.model import order_facts, order_lines, products
 from tillroll.sources.tables import read_raw_lines, type_lines
-from tillroll.streaming.refresh import ORDERS, DimensionRefresh
+from tillroll.streaming.refresh import ORDERS, PRODUCTS, DimensionRefresh
 
 
 def test_line_ids_stay_unique_over_batches_of_many_partitions(spark, tiny, tmp_path):
@@ -54,3 +55,36 @@ def test_a_batch_counts_only_when_all_its_outputs_are_written(spark, tiny, tmp_p
     refresh.ledger.write = write
     refresh.process_batch(raw, 0)
     assert refresh.current().count() == order_facts(type_lines(raw)).count()
+
+
+# invented lines: codes and invoices that come again or not, lines without code, invoice or description
+EARLY = [("1", "10001", "MUG"), ("1", None, "NO CODE"), ("2", "10002", "CUP"), ("2", "10003", None), (None, "10003", None)]
+LATE = [("2", "10001", "BIG MUG"), ("3", "10001", "BIG MUG"), ("3", None, "NO CODE"), ("3", "10003", "JUG"), (None, "10004", "JUG")]
+
+
+@pytest.fixture
+def batches(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    line = lambda x: (*x, 2, "2024-03-01 09:00:00", 2.5, None, "EIRE", dt.datetime(2024, 3, 1))
+    yield [spark.createDataFrame([line(x) for x in lines], schema.RAW_LINES) for lines in (EARLY, LATE)]
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("dim, whole", [(PRODUCTS, products), (ORDERS, order_facts)])
+@pytest.mark.parametrize("few, join", [(0, "ShuffledHashJoin"), (100, "BroadcastHashJoin")])
+def test_a_batch_does_not_sort_earlier_ones(spark, tmp_path, monkeypatch, capsys, batches, dim, whole, few, join):
+    monkeypatch.setattr("tillroll.streaming.refresh.KEYS_TO_BROADCAST", few)
+    job = DimensionRefresh(spark, str(tmp_path / dim.name), dim)
+    write = job.ledger.write
+
+    def explained(table, attempt, batch_id, df):
+        if table == "changes":
+            df.explain()
+        return write(table, attempt, batch_id, df)
+
+    job.ledger.write = explained
+    for i, lines in enumerate(batches):
+        job.process_batch(lines, i)
+    plans = capsys.readouterr().out
+    assert join in plans and "SortMergeJoin" not in plans
+    assert sorted(map(str, job.current().collect())) == sorted(map(str, whole(type_lines(batches[0].union(batches[1]))).collect()))

@@ -32,6 +32,9 @@ from tillroll.operators import model as M
 from tillroll.sources.tables import type_lines
 from tillroll.streaming.ledger import BatchLedger
 
+#: Keys that a batch may touch for them to be sent to every executor.
+KEYS_TO_BROADCAST = 100_000
+
 # Appended line ids hold the batch id above 40 bits for the line's number in its batch.
 _LINE_ID_BITS = 40
 
@@ -64,6 +67,16 @@ ORDERS = Dimension(
 )
 
 
+def affected_partials(earlier: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
+    """``fresh``, the partials of one batch, with the ``earlier`` ones of the same keys; a NULL key is left out.
+
+    A task holds keys of the batch and lets ``earlier`` pass by, so history is never sorted, however long.
+    """
+    few = fresh.count() <= KEYS_TO_BROADCAST
+    touched = fresh.select(key).distinct().hint("broadcast" if few else "shuffle_hash")
+    return earlier.join(touched, key, "left_semi").unionByName(fresh.where(F.col(key).isNotNull()))
+
+
 def _with_line_ids(df: DataFrame, batch_id: int) -> DataFrame:
     """Unique ids across batches: the batch id in the high bits, the line's number below.
 
@@ -114,9 +127,7 @@ class DimensionRefresh:
         def update_dimension() -> None:
             written = self.ledger.write("partials", attempt, batch_id, self.dim.partials(typed, self.rules))
             fresh = self.spark.read.schema(self.partial_schema).parquet(written)
-            key = self.dim.partial_key_of_final
-            touched = fresh.select(key).distinct()
-            affected = earlier.unionByName(fresh).join(touched, key, "left_semi")
+            affected = affected_partials(earlier, fresh, self.dim.partial_key_of_final)
             self.ledger.write("changes", attempt, batch_id, self._finalize(self.dim.merge(affected)))
 
         appends = [
