@@ -88,3 +88,16 @@ def test_a_batch_does_not_sort_earlier_ones(spark, tmp_path, monkeypatch, capsys
     plans = capsys.readouterr().out
     assert join in plans and "SortMergeJoin" not in plans
     assert sorted(map(str, job.current().collect())) == sorted(map(str, whole(type_lines(batches[0].union(batches[1]))).collect()))
+
+
+def test_newest_versions_are_found_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch, capsys, batches):
+    monkeypatch.setattr("tillroll.streaming.refresh.ROWS_PER_TASK", 2)
+    job = DimensionRefresh(spark, str(tmp_path / "orders"), ORDERS)
+    assert job.current().count() == 0
+    for i, lines in enumerate(batches):
+        job.process_batch(lines, i)
+    job.current().explain()
+    plan = capsys.readouterr().out
+    # two orders are stored by the first batch, two by the second, one of them again
+    assert "invoice_no" in plan and ", 2), REPARTITION_BY_NUM" in plan and plan.count("Sort [") == 1
+    assert sorted((r.invoice_no, r.n_lines) for r in job.current().collect()) == [("1", 1), ("2", 3), ("3", 2)]

@@ -16,6 +16,7 @@ because partials merge associatively and the pick depends only on merged partial
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -35,6 +36,9 @@ from tillroll.streaming.ledger import BatchLedger
 #: Keys that a batch may touch for them to be sent to every executor.
 KEYS_TO_BROADCAST = 100_000
 
+#: Stored rows that one task sorts to find the newest version of each key.
+ROWS_PER_TASK = 100_000
+
 # Appended line ids hold the batch id above 40 bits for the line's number in its batch.
 _LINE_ID_BITS = 40
 
@@ -141,10 +145,15 @@ class DimensionRefresh:
         self.ledger.commit(batch_id, attempt)
 
     def current(self) -> DataFrame:
-        """The newest version of every key: the stored, up-to-date dimension."""
+        """The newest version of every key: the stored, up-to-date dimension.
+
+        A batch writes a key once, so there is little to merge before the versions of a key meet. They
+        are dealt out by key first, into tasks of bounded size, and sorted only there.
+        """
         changes = self.ledger.read("changes", self.row_schema)
         cols = [c for c in self.row_schema.fieldNames()]
-        latest = changes.groupBy(self.dim.key).agg(
+        tasks = max(1, math.ceil(changes.count() / ROWS_PER_TASK))
+        latest = changes.repartition(tasks, self.dim.key).groupBy(self.dim.key).agg(
             F.max_by(F.struct(*cols), F.col("batch_id")).alias("row")
         )
         return latest.select("row.*")
