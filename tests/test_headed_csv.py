@@ -8,11 +8,11 @@ import random
 import pytest
 
 from tests.compare import run_reference
-from tillroll import jobs, schema
+from tillroll import jobs, rebuild, schema
 from tillroll.operators import model_sql
 from tillroll.plans.published import published_reports, report_figures
 from tillroll.rebuild import rebuild_and_report
-from tillroll.sources import tables
+from tillroll.sources import headed_csv, tables
 from tillroll.sources.headed_csv import read_headed_csv, rejected_records
 from tillroll.sources.store import latest_build, read_back_csv, write_csv
 
@@ -86,3 +86,22 @@ def test_run_from_files_to_reports(spark, tiny, tmp_path):
     assert orders == len(run_reference(model_sql.ORDERS_TABLE_SQL, tiny)[1])
     with pytest.raises(ValueError):
         figures(no_such_report={})
+
+
+def test_run_reads_the_files_and_works_out_the_orders_once(spark, tmp_path, monkeypatch):
+    # invented lines: good, cut short, empty, with an unreadable number, without invoice
+    line = "2024-01-02 03:04:05,1.5,12.0,UK\n"
+    text = f'1,a,"b\nc",2,{line}2,a\n\n3,a,b,x,{line},a,b,2,{line}C4,a,b,-2,{line}'
+    (tmp_path / "log.csv").write_text(",".join(schema.CSV_HEADER) + "\n" + text)
+    files, root, reads, models = str(tmp_path / "log.csv"), str(tmp_path / "out"), [], []
+    good, bad = (sorted(map(str, f(spark, files).collect())) for f in (read_headed_csv, rejected_records))
+    assert (len(good), len(bad)) == (3, 3)
+    read, store = headed_csv.read_records, rebuild.store_model
+    monkeypatch.setattr(headed_csv, "read_records", lambda *a: reads.append(a) or read(*a))
+    monkeypatch.setattr(rebuild, "store_model", lambda m, at: models.append(m) or store(m, at))
+    rebuild_and_report(files, tables.default_regions(spark), tables.default_status_codes(spark), root=root)
+    staged = latest_build(spark, f"{root}/staged")
+    assert good == sorted(map(str, spark.read.parquet(f"{staged}/invoice_lines").collect()))
+    assert bad == sorted(map(str, spark.read.parquet(f"{staged}/rejected_records").collect()))
+    assert len(reads) == 1
+    assert not any("invoice_lines" in name for name in models[0].orders.inputFiles())

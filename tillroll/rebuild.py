@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tillroll.operators.model import build_model
 from tillroll.plans.published import published_reports, report_figures, with_stored_facts
 from tillroll.session import storage_dir
-from tillroll.sources.headed_csv import read_headed_csv, rejected_records
+from tillroll.sources.headed_csv import read_headed_csv, rejected_records, stored_records
 from tillroll.sources.store import (
     load_model, mark_complete, new_build_path, read_back_csv, store_model, write_csv, write_tables,
 )
@@ -28,11 +28,13 @@ def rebuild_and_report(
     """
     spark = regions.sparkSession
     root = root or storage_dir(spark, "retail_rebuild", fresh=False)
-    log = {"invoice_lines": read_headed_csv(spark, csv_path), "rejected_records": rejected_records(spark, csv_path)}
+    parsed = stored_records(spark, csv_path)
+    log = {"invoice_lines": read_headed_csv(spark, csv_path, parsed), "rejected_records": rejected_records(spark, csv_path, parsed)}
     staged = write_tables(log, f"{root}/staged")
-    model = build_model(spark.read.parquet(f"{staged}/invoice_lines"), regions, status_codes)
-    stored_model = load_model(spark, store_model(model, f"{root}/model"))
-    reports = published_reports(with_stored_facts(stored_model), parameters)
+    # the figures of each order come from the same pass over the log as the orders
+    model = with_stored_facts(build_model(spark.read.parquet(f"{staged}/invoice_lines"), regions, status_codes))
+    stored_model = load_model(spark, store_model(model, f"{root}/model")).with_tables(facts=model.facts)
+    reports = published_reports(stored_model, parameters)
     build = new_build_path(f"{root}/reports")
     for name, report in reports.items():
         write_csv(report, f"{build}/{name}", single_file=True)

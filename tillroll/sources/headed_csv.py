@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
 from tillroll.sources.extracts import good_fields, typed_fields, with_fields
 
 # A field from a record's start or a comma on: in quotes, with inner quotes doubled, or plain.
@@ -132,19 +133,31 @@ def parsed_records(records: DataFrame) -> DataFrame:
     return named.withColumn("good", F.coalesce(F.col("_whole") & good_fields() & readable, F.lit(False))).drop("_whole")
 
 
-def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+def stored_records(spark: SparkSession, path: str) -> DataFrame:
+    """``parsed_records`` of the files at ``path``, stored, for callers that need both good and rejected ones.
+
+    Only rejected records keep their text.
+    """
+    parsed = parsed_records(read_records(spark, path))
+    return stored(parsed.withColumn("record", F.when(~F.col("good"), F.col("record"))), "csv_records")
+
+
+def read_headed_csv(spark: SparkSession, path: str, parsed: DataFrame | None = None) -> DataFrame:
     """The typed rows of the headed CSV file or folder at ``path``, one per good record.
 
     Columns and types are those of the staged log without its arrival time. Nothing is inferred or
-    trimmed, and only an empty field is NULL. See ``rejected_records`` for the others.
+    trimmed, and only an empty field is NULL. See ``rejected_records`` for the others. ``parsed`` takes
+    the ``stored_records`` of the path, which is then not read again.
     """
-    return parsed_records(read_records(spark, path)).where("good").select(*typed_fields())
+    parsed = parsed_records(read_records(spark, path)) if parsed is None else parsed
+    return parsed.where("good").select(*typed_fields())
 
 
-def rejected_records(spark: SparkSession, path: str) -> DataFrame:
+def rejected_records(spark: SparkSession, path: str, parsed: DataFrame | None = None) -> DataFrame:
     """``record`` and ``reason`` (``empty`` or ``malformed``) of the records that give no row.
 
-    Those have other than eight fields, or a number that cannot be read.
+    Those have other than eight fields, or a number that cannot be read. ``parsed`` is as in ``read_headed_csv``.
     """
+    parsed = parsed_records(read_records(spark, path)) if parsed is None else parsed
     reason = F.when(F.col("record") == "", "empty").otherwise("malformed")
-    return parsed_records(read_records(spark, path)).where("NOT good").select("record", reason.alias("reason"))
+    return parsed.where("NOT good").select("record", reason.alias("reason"))
